@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.plans import batch_tables as bt
+from tripwright.plans import landing as ld
+from tripwright.plans import quality as qa
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,4 +27,18 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "parse_arrival_clock": (bt.parse_arrival_clock, bt.PARSE_ARRIVAL_CLOCK_SQL),
     "overnight_arrival_counts": (bt.overnight_arrival_counts, bt.OVERNIGHT_ARRIVAL_COUNTS_SQL),
     "batch_profile": (bt.batch_profile, bt.BATCH_PROFILE_SQL),
+    "list_batches": (ld.list_batches, ld.LIST_BATCHES_SQL),
+    "batch_output_names": (ld.batch_output_names, ld.BATCH_OUTPUT_NAMES_SQL),
+    "pending_batches": (ld.pending_batches, ld.PENDING_BATCHES_SQL),
+    "late_arriving_files": (ld.late_arriving_files, ld.LATE_ARRIVING_FILES_SQL),
+    "feed_month_gaps": (ld.feed_month_gaps, ld.FEED_MONTH_GAPS_SQL),
+    "incomplete_outputs": (ld.incomplete_outputs, ld.INCOMPLETE_OUTPUTS_SQL),
+    "feed_freshness": (ld.feed_freshness, ld.FEED_FRESHNESS_SQL),
+    "batch_row_counts": (ld.batch_row_counts, ld.BATCH_ROW_COUNTS_SQL),
+    "validate_trip_records": (qa.validate_trip_records, qa.VALIDATE_TRIP_RECORDS_SQL),
+    "quarantine_invalid_trips": (qa.quarantine_invalid_trips, qa.QUARANTINE_INVALID_TRIPS_SQL),
+    "duplicate_trip_lines": (qa.duplicate_trip_lines, qa.DUPLICATE_TRIP_LINES_SQL),
+    "deduplicate_trips": (qa.deduplicate_trips, qa.DEDUPLICATE_TRIPS_SQL),
+    "late_records": (qa.late_records, qa.LATE_RECORDS_SQL),
+    "duration_anomalies": (qa.duration_anomalies, qa.DURATION_ANOMALIES_SQL),
 }

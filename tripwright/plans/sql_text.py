@@ -82,3 +82,12 @@ PARSED_TRIPS = f"""parsed AS (
     {whole_number('Delay')} AS dly
   FROM trip_records
 )"""
+
+
+def output_list(feed: str, stem: str) -> str:
+    """The three output paths as a list, in table order."""
+    return (
+        f"['processed/transport/' || {feed} || '/' || {stem} || '_processed.csv', "
+        f"'processed/peakhours/' || {feed} || '/peakhour' || {stem} || '_processed.csv', "
+        f"'processed/routes/' || {feed} || '/routes' || {stem} || '_processed.csv']"
+    )
