@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.plans import batch_tables as bt
 from tripwright.plans import landing as ld
+from tripwright.plans import network as nw
 from tripwright.plans import quality as qa
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -41,4 +42,27 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "deduplicate_trips": (qa.deduplicate_trips, qa.DEDUPLICATE_TRIPS_SQL),
     "late_records": (qa.late_records, qa.LATE_RECORDS_SQL),
     "duration_anomalies": (qa.duration_anomalies, qa.DURATION_ANOMALIES_SQL),
+    "route_stats_overall": (nw.route_stats_overall, nw.ROUTE_STATS_OVERALL_SQL),
+    "peak_hours_overall": (nw.peak_hours_overall, nw.PEAK_HOURS_OVERALL_SQL),
+    "monthly_route_trend": (nw.monthly_route_trend, nw.MONTHLY_ROUTE_TREND_SQL),
+    "route_month_over_month": (nw.route_month_over_month, nw.ROUTE_MONTH_OVER_MONTH_SQL),
+    "route_ytd_ridership": (nw.route_ytd_ridership, nw.ROUTE_YTD_RIDERSHIP_SQL),
+    "delay_category_mix": (nw.delay_category_mix, nw.DELAY_CATEGORY_MIX_SQL),
+    "delay_category_by_transport_type": (nw.delay_category_by_transport_type, nw.DELAY_CATEGORY_BY_TRANSPORT_TYPE_SQL),
+    "on_time_rate_by_route_month": (nw.on_time_rate_by_route_month, nw.ON_TIME_RATE_BY_ROUTE_MONTH_SQL),
+    "top_delayed_routes_per_month": (nw.top_delayed_routes_per_month, nw.TOP_DELAYED_ROUTES_PER_MONTH_SQL),
+    "top_departure_stations_per_month": (nw.top_departure_stations_per_month, nw.TOP_DEPARTURE_STATIONS_PER_MONTH_SQL),
+    "station_pair_flows": (nw.station_pair_flows, nw.STATION_PAIR_FLOWS_SQL),
+    "busiest_hour_per_route": (nw.busiest_hour_per_route, nw.BUSIEST_HOUR_PER_ROUTE_SQL),
+    "weekday_hour_load": (nw.weekday_hour_load, nw.WEEKDAY_HOUR_LOAD_SQL),
+    "daily_ridership": (nw.daily_ridership, nw.DAILY_RIDERSHIP_SQL),
+    "daily_ridership_rolling_7d": (nw.daily_ridership_rolling_7d, nw.DAILY_RIDERSHIP_ROLLING_7D_SQL),
+    "extreme_delay_days": (nw.extreme_delay_days, nw.EXTREME_DELAY_DAYS_SQL),
+    "delay_histogram_by_type": (nw.delay_histogram_by_type, nw.DELAY_HISTOGRAM_BY_TYPE_SQL),
+    "route_delay_by_hour": (nw.route_delay_by_hour, nw.ROUTE_DELAY_BY_HOUR_SQL),
+    "station_delay_hotspots": (nw.station_delay_hotspots, nw.STATION_DELAY_HOTSPOTS_SQL),
+    "route_service_span": (nw.route_service_span, nw.ROUTE_SERVICE_SPAN_SQL),
+    "route_headways": (nw.route_headways, nw.ROUTE_HEADWAYS_SQL),
+    "route_station_coverage": (nw.route_station_coverage, nw.ROUTE_STATION_COVERAGE_SQL),
+    "transport_type_share_by_month": (nw.transport_type_share_by_month, nw.TRANSPORT_TYPE_SHARE_BY_MONTH_SQL),
 }
