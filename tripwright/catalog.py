@@ -7,9 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwright.plans import approximate as ap
 from tripwright.plans import batch_tables as bt
 from tripwright.plans import landing as ld
 from tripwright.plans import network as nw
+from tripwright.plans import network_graph as gr
 from tripwright.plans import quality as qa
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -65,4 +67,13 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "route_headways": (nw.route_headways, nw.ROUTE_HEADWAYS_SQL),
     "route_station_coverage": (nw.route_station_coverage, nw.ROUTE_STATION_COVERAGE_SQL),
     "transport_type_share_by_month": (nw.transport_type_share_by_month, nw.TRANSPORT_TYPE_SHARE_BY_MONTH_SQL),
+    "approx_delay_quantiles_by_route": (ap.approx_delay_quantiles_by_route, None),
+    "approx_passenger_quantiles_by_hour": (ap.approx_passenger_quantiles_by_hour, None),
+    "approx_distinct_station_pairs_by_route": (
+        ap.approx_distinct_station_pairs_by_route,
+        ap.APPROX_DISTINCT_STATION_PAIRS_BY_ROUTE_SQL,
+    ),
+    "approx_top_station_pairs": (ap.approx_top_station_pairs, ap.APPROX_TOP_STATION_PAIRS_SQL),
+    "station_network_components": (gr.station_network_components, None),
+    "station_hops_from_hub": (gr.station_hops_from_hub, None),
 }
