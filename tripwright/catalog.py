@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.plans import approximate as ap
 from tripwright.plans import batch_tables as bt
+from tripwright.plans import incremental as inc
 from tripwright.plans import landing as ld
 from tripwright.plans import network as nw
 from tripwright.plans import network_graph as gr
@@ -76,4 +77,10 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "approx_top_station_pairs": (ap.approx_top_station_pairs, ap.APPROX_TOP_STATION_PAIRS_SQL),
     "station_network_components": (gr.station_network_components, None),
     "station_hops_from_hub": (gr.station_hops_from_hub, None),
+    "process_pending_batches": (inc.process_pending_batches, inc.PROCESS_PENDING_BATCHES_SQL),
+    "run_summary": (inc.run_summary, inc.RUN_SUMMARY_SQL),
+    "process_backlog": (inc.process_backlog, inc.PROCESS_BACKLOG_SQL),
+    "reprocess_batches": (inc.reprocess_batches, inc.REPROCESS_BATCHES_SQL),
+    "backfill_corrected_outputs": (inc.backfill_corrected_outputs, inc.BACKFILL_CORRECTED_OUTPUTS_SQL),
+    "regroup_by_service_month": (inc.regroup_by_service_month, inc.REGROUP_BY_SERVICE_MONTH_SQL),
 }

@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.session import checkpoint_root
-
-
-def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tripwright.session import stable as _stable
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tripwright") -> SparkSession:
@@ -54,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/tripwright-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Materializes ``df`` into the checkpoint folder and cuts its lineage.
+
+    Used for small intermediate results that several later steps read (a run's
+    batch selection, each round of an iterative graph job), so they are
+    computed once and survive the loss of the executors that computed them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
