@@ -13,6 +13,7 @@ from tripwright.plans import incremental as inc
 from tripwright.plans import landing as ld
 from tripwright.plans import network as nw
 from tripwright.plans import network_graph as gr
+from tripwright.plans import retention as rt
 from tripwright.plans import quality as qa
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -83,4 +84,6 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "reprocess_batches": (inc.reprocess_batches, inc.REPROCESS_BATCHES_SQL),
     "backfill_corrected_outputs": (inc.backfill_corrected_outputs, inc.BACKFILL_CORRECTED_OUTPUTS_SQL),
     "regroup_by_service_month": (inc.regroup_by_service_month, inc.REGROUP_BY_SERVICE_MONTH_SQL),
+    "archive_oldest": (rt.archive_oldest, rt.ARCHIVE_OLDEST_SQL),
+    "apply_retention": (rt.apply_retention, rt.APPLY_RETENTION_SQL),
 }
