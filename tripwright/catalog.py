@@ -14,6 +14,7 @@ from tripwright.plans import landing as ld
 from tripwright.plans import network as nw
 from tripwright.plans import network_graph as gr
 from tripwright.plans import retention as rt
+from tripwright.plans import synthetic as sy
 from tripwright.plans import quality as qa
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -86,4 +87,12 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "regroup_by_service_month": (inc.regroup_by_service_month, inc.REGROUP_BY_SERVICE_MONTH_SQL),
     "archive_oldest": (rt.archive_oldest, rt.ARCHIVE_OLDEST_SQL),
     "apply_retention": (rt.apply_retention, rt.APPLY_RETENTION_SQL),
+    "service_calendar": (sy.service_calendar, sy.SERVICE_CALENDAR_SQL),
+    "sample_weather_days": (sy.sample_weather_days, None),
+    "draw_trips": (sy.draw_trips, None),
+    "inject_night_buses": (sy.inject_night_buses, None),
+    "inject_short_rides": (sy.inject_short_rides, None),
+    "apply_weather": (sy.apply_weather, None),
+    "generate_trips": (sy.generate_trips, None),
+    "generate_trips_corrected": (sy.generate_trips_corrected, None),
 }
