@@ -31,7 +31,7 @@ def trip_rows() -> list[tuple]:
         path = batch_path(month)
         rows += [
             (path, 2, f"{y}-{m}-01", "Bus", "Route_1", "08:00", "08:30", "10", "Station_1", "Station_2", "0"),
-            (path, 3, f"{y}-{m}-02", "Tram", "Route_1", "22:50", "24:10", "20", "Station_2", "Station_3", "21"),
+            (path, 3, f"{y}-{m}-02", " tram", "Route_1 ", "22:50", "24:10", "20", "Station_2", "Station_3", "21"),
             (path, 4, f"{y}-{m}-02", "Metro", "Route_2", "22:59", "26:14", str(30 + i), "Station_3", "Station_1", "75"),
             (path, 5, f"{y}-{m}-03", "", None, "", "12:00", " 45", "Station_4", None, "n/a"),
             (path, 6, f"{y}-{m}-03", "", None, "", "12:00", " 45", "Station_4", None, "n/a"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.operators import synth
+from tripwright.operators.outputs import CSV_WRITE_OPTIONS
 from tripwright.session import run_folder
 from tripwright.sources.filesystem import publish_partition_files
 from tripwright.sources.tables import archive_files, landing_files
@@ -104,7 +105,7 @@ def write_monthly_csv(spark: SparkSession, trips: DataFrame, output_root: str) -
         trips.select("batch_id", *[c for c in synth.RAW_COLUMNS if c != "batch_id"])
         .repartition("batch_id")
         .write.partitionBy("batch_id")
-        .option("header", True)
+        .options(**CSV_WRITE_OPTIONS)
         .csv(staging)
     )
     target = f"{output_root}/raw"
