@@ -1,0 +1,41 @@
+"""Distributed type inference agrees with Spark's own CSV inference."""
+
+import tempfile
+
+import pytest
+
+from tripwright.operators.inference import infer_file_types
+from tripwright.plans.inferred import read_raw_csv
+
+# Made-up columns of raw cells, one test file per case; None is an empty cell.
+CASES = {
+    "clock": ["08:30", "7:05", None],
+    "overnight": ["08:30", "24:10"],
+    "date": ["2021-03-06", "2022-12-30"],
+    "bad_date": ["2021-03-06", "2022-02-30"],
+    "slash_date": ["2021/03/06"],
+    "ints": ["42", "-5"],
+    "padded": [" 42", "7"],
+    "mixed_numbers": ["42", "12.0"],
+    "longs": ["42", "99999999999"],
+    "date_time": ["2021-03-06", "2021-03-06 10:00"],
+    "junk": ["42", "n/a"],
+    "flags": ["true", "FALSE"],
+    "flag_and_int": ["true", "42"],
+    "empty": [None, None],
+}
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_inferred_type_matches_csv_reader(spark, case):
+    values = CASES[case]
+    folder = tempfile.mkdtemp(prefix="tw-infer-")
+    path = f"{folder}/{case}.csv"
+    with open(path, "w") as f:
+        f.write("v,k\n" + "".join(f"{'' if v is None else v},x\n" for v in values))
+    expected = read_raw_csv(spark, path).schema["v"].dataType.simpleString()
+    rows = spark.createDataFrame([(path, v) for v in values], "source_file string, v string")
+    got = infer_file_types(rows, ("v",)).collect()
+    assert [(r.column, r.inferred_type, r.non_empty) for r in got] == [
+        ("v", expected, sum(v is not None for v in values))
+    ]

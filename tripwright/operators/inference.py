@@ -1,0 +1,80 @@
+"""Per-file CSV type inference as one distributed aggregate.
+
+Reading every raw file on its own with ``inferSchema`` costs one job per
+file. Here each raw cell is classified once, in the order Spark's CSV reader
+tries types (int, bigint, double, date, timestamp, boolean, else string),
+and the classes are OR-ed per file and column as a bit mask, then resolved
+with the reader's widening rules: numbers widen to the widest number, dates
+to timestamps, any other mix becomes string, and an all-empty column string.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Inferred types by class number, in the order they are tried.
+TYPE_NAMES = ("int", "bigint", "double", "date", "timestamp", "boolean", "string")
+INT, BIGINT, DOUBLE, DATE, TIMESTAMP, BOOLEAN, STRING = range(len(TYPE_NAMES))
+
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DOUBLE = r"^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?\s*\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_BOOLEAN = r"^(?i)(true|false)\z"
+
+
+def cell_class(text: Column) -> Column:
+    """The class number of one CSV cell; NULL for an empty cell."""
+    return (
+        F.when((text.isNull()) | (text == ""), F.lit(None))
+        .when(text.rlike(_INTEGER) & text.try_cast("int").isNotNull(), INT)
+        .when(text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(), BIGINT)
+        .when(text.rlike(_DOUBLE), DOUBLE)
+        .when(text.rlike(_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), DATE)
+        .when(text.try_cast("timestamp").isNotNull(), TIMESTAMP)
+        .when(text.rlike(_BOOLEAN), BOOLEAN)
+        .otherwise(STRING)
+    )
+
+
+def resolve(mask: Column) -> Column:
+    """The column type for an OR of class bits."""
+    numeric = (1 << INT) | (1 << BIGINT) | (1 << DOUBLE)
+    temporal = (1 << DATE) | (1 << TIMESTAMP)
+
+    def has(c: int) -> Column:
+        return (mask.bitwiseAND(F.lit(1 << c))) != 0
+
+    def only(allowed: int) -> Column:
+        return (mask.bitwiseAND(F.lit(~allowed & 0x7F))) == 0
+
+    return (
+        F.when(mask == 0, "string")
+        .when(only(numeric), F.when(has(DOUBLE), "double").when(has(BIGINT), "bigint").otherwise("int"))
+        .when(only(temporal), F.when(has(TIMESTAMP), "timestamp").otherwise("date"))
+        .when(mask == (1 << BOOLEAN), "boolean")
+        .otherwise("string")
+    )
+
+
+def infer_file_types(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per file and column: position, inferred type, non-empty cells."""
+    classes = records.select(
+        "source_file", *[cell_class(F.col(c)).alias(c) for c in columns]
+    )
+    masks = classes.groupBy("source_file").agg(
+        *[F.bit_or(F.pow(F.lit(2), F.col(c)).cast("int")).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
+    )
+    per_column = F.array(
+        *[
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.lit(c).alias("column"),
+                resolve(F.coalesce(F.col(f"m{i}"), F.lit(0))).alias("inferred_type"),
+                F.col(f"n{i}").alias("non_empty"),
+            )
+            for i, c in enumerate(columns)
+        ]
+    )
+    return masks.select("source_file", F.inline(per_column))

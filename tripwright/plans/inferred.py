@@ -1,0 +1,20 @@
+"""Schema inference for raw trip files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripwright.operators.inference import infer_file_types
+from tripwright.sources.tables import RAW_TEXT_COLUMNS, trip_records
+
+
+def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file's inferred column types, as a per-file CSV read with
+    type inference would see them, for every file in one pass."""
+    return infer_file_types(trip_records(spark, data_dir), RAW_TEXT_COLUMNS)
+
+
+def read_raw_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Reads raw trip CSV files binding columns by header name and inferring
+    types, as the original job read each monthly file."""
+    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
