@@ -80,7 +80,8 @@ def test_reprocess_replaces_only_listed_batches(spark):
     report = incremental.reprocess_batches(spark, data, [fx.batch_path("1995_03"), "raw/notes.txt"], out)
     assert _taken(report) == [fx.batch_path("1995_03")]
     routes = spark.read.option("header", True).csv(f"{out}/processed/routes")
-    assert routes.groupBy("batch").count().where("count != 3").count() == 0
+    # Route_1, "Route_1 " (trailing space), Route_2 and the NULL route.
+    assert routes.groupBy("batch").count().where("count != 4").count() == 0
 
 
 def test_summary_names_the_batches_or_none(spark):

@@ -29,23 +29,45 @@ def col(c: Column | str) -> Column:
 
 
 def whole_number(text: Column | str) -> Column:
-    """Integer from text such as ' 42' or '-5'; '12.0', 'n/a' and '' give NULL."""
-    digits = F.regexp_extract(col(text), WHOLE_NUMBER_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    """Integer from text such as ' 42' or '-5'; '12.0', 'n/a' and '' give NULL.
+
+    A failed match extracts '', which the checked cast turns into NULL, so
+    the pattern runs once per cell.
+    """
+    return F.regexp_extract(col(text), WHOLE_NUMBER_PATTERN, 1).try_cast("int")
 
 
 def service_date(text: Column | str) -> Column:
-    """A real calendar day written exactly as YYYY-MM-DD, else NULL."""
+    """A real calendar day written exactly as YYYY-MM-DD, else NULL.
+
+    The pattern fixes the shape; the checked cast then rejects impossible
+    days such as 2022-02-30 and is several times cheaper than a formatter.
+    """
     c = col(text)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
+
+
+def clock_match(text: Column | str) -> Column:
+    """The clock text when it is a valid H:MM / HH:MM clock, else ''."""
+    return F.regexp_extract(col(text), CLOCK_PATTERN, 0)
+
+
+def minutes_of_match(match: Column | str) -> Column:
+    """Minutes of a :func:`clock_match` result, with plain string cuts."""
+    m = col(match)
+    return F.when(
+        m != "", F.substring_index(m, ":", 1).cast("int") * 60 + F.substring(m, -2, 2).cast("int")
+    )
 
 
 def clock_minutes(text: Column | str) -> Column:
-    """Minutes since midnight of an H:MM / HH:MM clock; '25:14' gives 1514."""
-    c = col(text)
-    hours = F.regexp_extract(c, CLOCK_PATTERN, 1)
-    minutes = F.regexp_extract(c, CLOCK_PATTERN, 2)
-    return F.when(c.rlike(CLOCK_PATTERN), hours.cast("int") * 60 + minutes.cast("int"))
+    """Minutes since midnight of an H:MM / HH:MM clock; '25:14' gives 1514.
+
+    Where one projection needs several clock values, select
+    :func:`clock_match` first and apply :func:`minutes_of_match` in the next
+    projection, so the pattern runs once per cell.
+    """
+    return minutes_of_match(clock_match(text))
 
 
 def clock_minutes_in_day(text: Column | str) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.functions.parsing import clock_minutes, service_date, whole_number
+from tripwright.functions.parsing import clock_match, minutes_of_match, service_date, whole_number
+from tripwright.sources.tables import RAW_TEXT_COLUMNS
 
 PARSED_COLUMNS = (
     "source_file",
@@ -22,23 +23,51 @@ PARSED_COLUMNS = (
 )
 
 
+def typed_lines(records: DataFrame) -> DataFrame:
+    """The raw columns plus their typed values, each pattern run once:
+    service_date, departure_minutes, arrival_minutes, passenger_count and
+    delay_minutes (names that cannot clash with the raw columns, as Spark
+    resolves names without regard to case).
+
+    Two projections: the first runs the patterns (clock matches, numbers,
+    date), the second derives minutes from the matched text with string cuts.
+    Catalyst keeps them apart because the matched values are used more than
+    once, so each cell is scanned a single time inside one codegen stage.
+    """
+    matched = records.select(
+        *records.columns,
+        service_date("Date").alias("service_date"),
+        clock_match("DepartureTime").alias("_dep"),
+        clock_match("ArrivalTime").alias("_arr"),
+        whole_number("Passengers").alias("passenger_count"),
+        whole_number("Delay").alias("delay_minutes"),
+    )
+    return matched.select(
+        *records.columns,
+        "service_date",
+        minutes_of_match("_dep").alias("departure_minutes"),
+        minutes_of_match("_arr").alias("arrival_minutes"),
+        "passenger_count",
+        "delay_minutes",
+    )
+
+
 def parse_trip_records(records: DataFrame) -> DataFrame:
     """One typed row per raw line; labels stay exact text, bad values NULL.
 
-    Clock minutes keep hours past midnight ('25:14' is 1514). The projection is
-    pure per-row expressions, so it fuses into the scan's codegen stage and any
-    later column pruning reaches the Parquet reader.
+    Clock minutes keep hours past midnight ('25:14' is 1514). Later column
+    pruning reaches the Parquet reader through both projections.
     """
-    return records.select(
+    return typed_lines(records.select("source_file", "line_no", *RAW_TEXT_COLUMNS)).select(
         "source_file",
         "line_no",
-        service_date("Date").alias("service_date"),
+        "service_date",
         F.col("TransportType").alias("transport_type"),
         F.col("Route").alias("route"),
-        clock_minutes("DepartureTime").alias("departure_minutes"),
-        clock_minutes("ArrivalTime").alias("arrival_minutes"),
-        whole_number("Passengers").alias("passengers"),
+        "departure_minutes",
+        "arrival_minutes",
+        F.col("passenger_count").alias("passengers"),
         F.col("DepartureStation").alias("departure_station"),
         F.col("ArrivalStation").alias("arrival_station"),
-        whole_number("Delay").alias("delay"),
+        F.col("delay_minutes").alias("delay"),
     )
