@@ -81,12 +81,16 @@ def hour_of_day(minutes: Column | str) -> Column:
     return F.pmod(F.floor(col(minutes) / 60), 24).cast("int")
 
 
+def two_digits(n: Column) -> Column:
+    """A non-negative number as text, zero-padded to at least two digits."""
+    return F.when(n < 10, F.concat(F.lit("0"), n.cast("string"))).otherwise(n.cast("string"))
+
+
 def format_clock(minutes: Column | str) -> Column:
-    """Zero-padded HH:MM of a minute count; the hour may exceed 23."""
+    """Zero-padded HH:MM of a non-negative minute count; the hour may exceed
+    23. Plain string padding, far cheaper per row than a format string."""
     m = col(minutes)
-    return F.when(
-        m.isNotNull(), F.format_string("%02d:%02d", F.floor(m / 60).cast("int"), F.pmod(m, 60))
-    )
+    return F.concat(two_digits(F.floor(m / 60)), F.lit(":"), two_digits(F.pmod(m, F.lit(60))))
 
 
 def wrap_day(minutes: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.functions.parsing import clock_minutes, service_date, whole_number
+from tripwright.operators.parse import typed_lines
 from tripwright.sources.tables import RAW_TEXT_COLUMNS
 
 # Validation reasons, in the order they are listed on a quarantined line.
@@ -14,22 +14,27 @@ LABEL_COLUMNS = ("TransportType", "Route", "DepartureStation", "ArrivalStation")
 
 
 def reason_flags() -> list[Column]:
-    """One boolean per reason, in :data:`REASONS` order."""
-    passengers = whole_number("Passengers")
+    """One boolean per reason, in :data:`REASONS` order, over typed lines."""
+    passengers = F.col("passenger_count")
     return [
-        service_date("Date").isNull(),
-        clock_minutes("DepartureTime").isNull(),
-        clock_minutes("ArrivalTime").isNull(),
+        F.col("service_date").isNull(),
+        F.col("departure_minutes").isNull(),
+        F.col("arrival_minutes").isNull(),
         passengers.isNull() | (passengers < 0),
-        whole_number("Delay").isNull(),
+        F.col("delay_minutes").isNull(),
         F.greatest(*[F.col(c).isNull() for c in LABEL_COLUMNS]),
     ]
 
 
 def with_reasons(records: DataFrame) -> DataFrame:
-    """Adds ``reasons``: each failed rule once, in the listed order."""
+    """Raw lines with ``reasons``: each failed rule once, in the listed order."""
+    return reasons_of_typed(typed_lines(records)).select(*records.columns, "reasons")
+
+
+def reasons_of_typed(typed: DataFrame) -> DataFrame:
+    """Typed lines with their ``reasons`` array added."""
     tagged = F.array(*[F.when(flag, F.lit(name)) for flag, name in zip(reason_flags(), REASONS)])
-    return records.withColumn("reasons", F.filter(tagged, lambda r: r.isNotNull()))
+    return typed.withColumn("reasons", F.filter(tagged, lambda r: r.isNotNull()))
 
 
 def reason_counts(records: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def reason_counts(records: DataFrame) -> DataFrame:
     flags = reason_flags()
     sums = [F.sum(F.col(f"f{i}").cast("long")).alias(name) for i, name in enumerate(REASONS)]
     per_file = (
-        records.select("source_file", *[flag.alias(f"f{i}") for i, flag in enumerate(flags)])
+        typed_lines(records).select("source_file", *[flag.alias(f"f{i}") for i, flag in enumerate(flags)])
         .withColumn("valid", ~F.greatest(*[F.col(f"f{i}") for i in range(len(REASONS))]))
         .groupBy("source_file")
         .agg(*sums, F.sum(F.col("valid").cast("long")).alias("valid"))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import (
+    clock_match,
     clock_minutes,
-    clock_minutes_in_day,
     format_clock,
-    service_date,
+    minutes_of_match,
 )
 from tripwright.operators import batch_stats, enrich, parse
 from tripwright.plans import sql_text as q
@@ -72,23 +72,27 @@ def split_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departure_clock_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure clocks rendered as HH:mm:ss in TimeofDepart."""
-    minutes = clock_minutes_in_day("DepartureTime")
-    return trip_records(spark, data_dir).select(
+    matched = trip_records(spark, data_dir).select(
+        "source_file", "line_no", "DepartureTime", minutes_of_match(clock_match("DepartureTime")).alias("m")
+    )
+    return matched.select(
         "source_file",
         "line_no",
         "DepartureTime",
-        F.concat(format_clock(minutes), F.lit(":00")).alias("TimeofDepart"),
+        F.when(F.col("m") < 1440, F.concat(format_clock("m"), F.lit(":00"))).alias("TimeofDepart"),
     )
 
 
 def parse_arrival_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival clocks as instants on 1970-01-01 UTC; NULL past 23:59."""
-    minutes = clock_minutes_in_day("ArrivalTime")
-    return trip_records(spark, data_dir).select(
+    matched = trip_records(spark, data_dir).select(
+        "source_file", "line_no", "ArrivalTime", clock_minutes("ArrivalTime").alias("m")
+    )
+    return matched.select(
         "source_file",
         "line_no",
         "ArrivalTime",
-        F.timestamp_seconds(minutes.cast("long") * 60).alias("input_arrivaletime"),
+        F.timestamp_seconds(F.when(F.col("m") < 1440, F.col("m")).cast("long") * 60).alias("input_arrivaletime"),
     )
 
 

@@ -65,7 +65,7 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     one after the newest service month (a single collected scalar). The hour
     table holds at most 24 rows, so broadcasting it is bounded.
     """
-    series = monthly_hourly_load(_parsed(spark, data_dir))
+    series = monthly_hourly_load(_parsed(spark, data_dir)).cache()
     newest = series.agg(F.max("m")).first()[0]
     target = month_key_of_index(F.lit(newest + 1 if newest is not None else 0))
     return shrunk_level(series).select(

@@ -3,12 +3,14 @@ late lines and planted operating anomalies."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions import naming
 from tripwright.functions.parsing import clock_minutes, month_index, service_date, whole_number
-from tripwright.operators import parse, quality
+from tripwright.operators import quality
+from tripwright.operators.parse import typed_lines
 from tripwright.plans import sql_text as q
 from tripwright.session import run_folder
 from tripwright.sources.tables import RAW_TEXT_COLUMNS, TRIP_RECORD_COLUMNS, trip_records
@@ -16,13 +18,33 @@ from tripwright.sources.tables import RAW_TEXT_COLUMNS, TRIP_RECORD_COLUMNS, tri
 
 def write_validated(records: DataFrame, output_root: str) -> tuple[str, str]:
     """Writes clean lines as a typed table and failing lines with their
-    reasons as a quarantine table; returns both paths."""
-    tagged = quality.with_reasons(records)
-    clean_path = f"{output_root}/clean"
-    quarantine_path = f"{output_root}/quarantine"
-    clean = parse.parse_trip_records(tagged.where(F.size("reasons") == 0).drop("reasons"))
-    clean.write.mode("overwrite").parquet(clean_path)
-    tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    reasons as a quarantine table; returns both paths.
+
+    Lines are parsed and tagged once and kept for the two writes.
+    """
+    tagged = quality.reasons_of_typed(typed_lines(records)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean_path = f"{output_root}/clean"
+        quarantine_path = f"{output_root}/quarantine"
+        clean = tagged.where(F.size("reasons") == 0).select(
+            "source_file",
+            "line_no",
+            "service_date",
+            F.col("TransportType").alias("transport_type"),
+            F.col("Route").alias("route"),
+            "departure_minutes",
+            "arrival_minutes",
+            F.col("passenger_count").alias("passengers"),
+            F.col("DepartureStation").alias("departure_station"),
+            F.col("ArrivalStation").alias("arrival_station"),
+            F.col("delay_minutes").alias("delay"),
+        )
+        clean.write.mode("overwrite").parquet(clean_path)
+        tagged.where(F.size("reasons") > 0).select(*TRIP_RECORD_COLUMNS, "reasons").write.mode("overwrite").parquet(
+            quarantine_path
+        )
+    finally:
+        tagged.unpersist()
     return clean_path, quarantine_path
 
 
