@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what that SQL returns."""
+"""Each job with expected-result SQL returns exactly what that SQL returns."""
 
 import os
 

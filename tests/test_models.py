@@ -48,3 +48,11 @@ def test_risk_cells_count_every_timed_line(spark, data_root):
     parsed = models._parsed(spark, data_dir)
     assert scored.agg(F.sum("lines")).first()[0] == parsed.where(F.col("delay").isNotNull()).count()
     assert scored.where((F.col("long_delay_probability") < 0) | (F.col("long_delay_probability") > 1)).count() == 0
+
+
+def test_backtests_report_one_row(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    forecast = models.hourly_load_forecast_backtest(spark, data_dir).collect()
+    risk = models.long_delay_risk_backtest(spark, data_dir).collect()
+    assert len(forecast) == 1 and forecast[0].keys > 0
+    assert len(risk) == 1 and risk[0].lines > 0

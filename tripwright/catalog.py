@@ -1,4 +1,4 @@
-"""Every job by name, with the reference SQL that states its result where one
+"""Every job by name, with the expected-result SQL that states its result where one
 exists. Used by the command line and the test suite."""
 
 from __future__ import annotations
@@ -100,4 +100,6 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "read_csv_inferred": (inf.read_csv_inferred, None),
     "hourly_load_forecast": (ml.hourly_load_forecast, None),
     "long_delay_risk_model": (ml.long_delay_risk_model, None),
+    "hourly_load_forecast_backtest": (ml.hourly_load_forecast_backtest, None),
+    "long_delay_risk_backtest": (ml.long_delay_risk_backtest, None),
 }

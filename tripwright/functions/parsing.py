@@ -102,7 +102,7 @@ def delay_category(delay: Column | str, null_is_long: bool = True) -> Column:
     """On Time (<= 0), Short (<= 10), Medium (<= 20) or Long Delay.
 
     With ``null_is_long`` a NULL delay falls through to 'Long Delay', as the
-    original job's chained conditions do; otherwise it stays NULL.
+    legacy job's chained conditions do; otherwise it stays NULL.
     """
     d = col(delay)
     chain = F.when(d <= DELAY_BOUNDS[0], DELAY_CATEGORIES[0])

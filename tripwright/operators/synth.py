@@ -63,7 +63,7 @@ def chance(seed: int, field: str, p: float, *keys: Column) -> Column:
 def service_days(years: DataFrame, full_december: bool = False) -> DataFrame:
     """One row per service day for a one-row frame of (start_year, end_year),
     end excluded. Without ``full_december`` every 31 December is left out,
-    as the original monthly generator ended December on the 30th."""
+    as the legacy monthly generator ended December on the 30th."""
     first = F.make_date(F.col("start_year"), F.lit(1), F.lit(1))
     last = F.make_date(F.col("end_year") - 1, F.lit(12), F.lit(31))
     days = years.where(F.col("start_year") < F.col("end_year")).select(F.explode(F.sequence(first, last)).alias("Date"))

@@ -23,7 +23,7 @@ def parse_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched-trips table with the original job's arithmetic."""
+    """The enriched-trips table with the legacy monthly job's arithmetic."""
     return enrich.enrich_trips(trip_records(spark, data_dir), "compat")
 
 

@@ -16,5 +16,5 @@ def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Reads raw trip CSV files binding columns by header name and inferring
-    types, as the original job read each monthly file."""
+    types, as the legacy monthly job read each file."""
     return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)

@@ -163,6 +163,26 @@ def long_delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def default_holdout_start(parsed: DataFrame, months: int = 6) -> str:
+    """First day of the newest ``months`` service months (one scalar)."""
+    newest = parsed.agg(F.max("service_date")).first()[0]
+    index = newest.year * 12 + newest.month - 1 - (months - 1)
+    return f"{index // 12:04d}-{index % 12 + 1:02d}-01"
+
+
+def hourly_load_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error of the load forecast on the newest month, beside
+    the last-month and plain-mean baselines."""
+    return backtest_hourly_load(spark, data_dir)
+
+
+def long_delay_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out log loss of the risk model on the newest six service months,
+    beside the log loss of the training base rate."""
+    parsed = _parsed(spark, data_dir).where(F.col("service_date").isNotNull())
+    return backtest_risk_model(spark, data_dir, default_holdout_start(parsed))
+
+
 def backtest_risk_model(spark: SparkSession, data_dir: str, holdout_from: str) -> DataFrame:
     """Held-out check: train on service dates before ``holdout_from``, score
     the later lines, and report log loss of the model and of the training

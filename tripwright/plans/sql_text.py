@@ -1,5 +1,5 @@
 """SQL fragments (DuckDB dialect) that restate the parsing rules, used by the
-reference SQL beside each job to state what the job returns."""
+expected-result SQL beside each job, which states what the job returns."""
 
 from __future__ import annotations
 
