@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions.metrics import mean_of, rounded_mean
+from tripwright.functions.metrics import mean_of
 from tripwright.functions.parsing import (
     LONG_DELAY_BOUND,
     delay_category,
     format_clock,
     hour_of_day,
-    month_index,
     month_key,
     month_key_index,
     wrap_day,
