@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import LONG_DELAY_BOUND, hour_of_day, month_index, month_key_of_index
@@ -92,13 +92,16 @@ def backtest_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def risk_cells(parsed: DataFrame) -> DataFrame:
+def risk_cells(parsed: DataFrame, split: Column | None = None) -> DataFrame:
     """Lines with a known delay, reduced to counts per (route, mode, hour,
     weekday) cell: lines and long delays. Missing labels form their own
-    category; a missing hour or weekday is -1."""
+    category; a missing hour or weekday is -1. With ``split``, cells are
+    also keyed by it as ``held_out``."""
+    extra = [split.alias("held_out")] if split is not None else []
     return (
         parsed.where(F.col("delay").isNotNull())
         .groupBy(
+            *extra,
             F.coalesce("route", F.lit(MISSING_LABEL)).alias("Route"),
             F.coalesce("transport_type", F.lit(MISSING_LABEL)).alias("TransportType"),
             F.coalesce(hour_of_day("departure_minutes"), F.lit(-1)).alias("hour"),
@@ -186,10 +189,11 @@ def long_delay_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_risk_model(spark: SparkSession, data_dir: str, holdout_from: str) -> DataFrame:
     """Held-out check: train on service dates before ``holdout_from``, score
     the later lines, and report log loss of the model and of the training
-    base rate."""
+    base rate. One scan builds the cells of both periods."""
     parsed = _parsed(spark, data_dir).where(F.col("service_date").isNotNull())
-    train = risk_cells(parsed.where(F.col("service_date") < F.lit(holdout_from)))
-    test = risk_cells(parsed.where(F.col("service_date") >= F.lit(holdout_from)))
+    cells = risk_cells(parsed, F.col("service_date") >= F.lit(holdout_from)).cache()
+    train = cells.where(~F.col("held_out")).drop("held_out")
+    test = cells.where(F.col("held_out")).drop("held_out")
     model = fit_risk_model(train)
     base = train.agg(F.sum("long_delays") / F.sum("lines")).first()[0]
     p = F.least(F.greatest(F.col("long_delay_probability"), F.lit(1e-9)), F.lit(1 - 1e-9))
