@@ -32,7 +32,7 @@ def test_forecast_covers_every_route_hour(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     forecast = models.hourly_load_forecast(spark, data_dir)
     assert forecast.select("forecast_month").distinct().collect()[0][0] == "2024_01"
-    series = models.monthly_hourly_load(models._parsed(spark, data_dir))
+    series = models.monthly_hourly_load(models.parsed_lines(spark, data_dir))
     assert forecast.count() == series.select("Route", "hour").distinct().count()
 
 
@@ -45,7 +45,7 @@ def test_risk_model_is_no_worse_than_base_rate_on_held_out_dates(spark, data_roo
 def test_risk_cells_count_every_timed_line(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     scored = models.long_delay_risk_model(spark, data_dir)
-    parsed = models._parsed(spark, data_dir)
+    parsed = models.parsed_lines(spark, data_dir)
     assert scored.agg(F.sum("lines")).first()[0] == parsed.where(F.col("delay").isNotNull()).count()
     assert scored.where((F.col("long_delay_probability") < 0) | (F.col("long_delay_probability") > 1)).count() == 0
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import hour_of_day
-from tripwright.plans.network import _parsed
+from tripwright.plans.network import parsed_lines
 from tripwright.sources.tables import trip_records
 
 QUANTILE_ACCURACY = 10_000
@@ -21,7 +21,7 @@ def approx_delay_quantiles_by_route(spark: SparkSession, data_dir: str) -> DataF
     """Median, 90th and 99th percentile delay per route."""
     quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("route").isNotNull() & F.col("delay").isNotNull())
         .groupBy(F.col("route").alias("Route"))
         .agg(F.count(F.lit(1)).alias("timed"), quantiles.alias("q"))
@@ -33,7 +33,7 @@ def approx_passenger_quantiles_by_hour(spark: SparkSession, data_dir: str) -> Da
     """Median and 90th percentile passengers per departure hour."""
     quantiles = F.percentile_approx("passengers", [0.5, 0.9], QUANTILE_ACCURACY)
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("departure_minutes").isNotNull() & F.col("passengers").isNotNull())
         .groupBy(hour_of_day("departure_minutes").alias("hour"))
         .agg(F.count(F.lit(1)).alias("lines"), quantiles.alias("q"))
@@ -50,7 +50,7 @@ def approx_distinct_station_pairs_by_route(spark: SparkSession, data_dir: str) -
     distinct (route, pair) triples, whose number the station domain bounds.
     """
     pairs = (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(
             F.col("route").isNotNull()
             & F.col("departure_station").isNotNull()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import LONG_DELAY_BOUND, hour_of_day, month_index, month_key_of_index
-from tripwright.plans.network import _parsed
+from tripwright.plans.network import parsed_lines
 
 RISK_FEATURES = ("Route", "TransportType", "hour", "weekday")
 MISSING_LABEL = "(missing)"
@@ -65,7 +65,7 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     one after the newest service month (a single collected scalar). The hour
     table holds at most 24 rows, so broadcasting it is bounded.
     """
-    series = monthly_hourly_load(_parsed(spark, data_dir)).cache()
+    series = monthly_hourly_load(parsed_lines(spark, data_dir)).cache()
     newest = series.agg(F.max("m")).first()[0]
     target = month_key_of_index(F.lit(newest + 1 if newest is not None else 0))
     return shrunk_level(series).select(
@@ -77,7 +77,7 @@ def backtest_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out check: fit on all months but the newest, forecast the newest,
     and compare with two baselines (the key's last month and its plain mean).
     One row of mean absolute errors over keys seen in both periods."""
-    series = monthly_hourly_load(_parsed(spark, data_dir))
+    series = monthly_hourly_load(parsed_lines(spark, data_dir))
     newest = series.agg(F.max("m")).first()[0]
     past = series.where(F.col("m") < newest)
     actual = series.where(F.col("m") == newest).select("Route", "hour", F.col("y").alias("actual"))
@@ -153,7 +153,7 @@ def long_delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance of a long delay (over 20 minutes) for every route,
     mode, departure hour and weekday combination seen, beside its observed
     rate and line count."""
-    cells = risk_cells(_parsed(spark, data_dir)).cache()
+    cells = risk_cells(parsed_lines(spark, data_dir)).cache()
     model = fit_risk_model(cells)
     return score_cells(model, cells).select(
         "Route",
@@ -182,7 +182,7 @@ def hourly_load_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFra
 def long_delay_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log loss of the risk model on the newest six service months,
     beside the log loss of the training base rate."""
-    parsed = _parsed(spark, data_dir).where(F.col("service_date").isNotNull())
+    parsed = parsed_lines(spark, data_dir).where(F.col("service_date").isNotNull())
     return backtest_risk_model(spark, data_dir, default_holdout_start(parsed))
 
 
@@ -190,7 +190,7 @@ def backtest_risk_model(spark: SparkSession, data_dir: str, holdout_from: str) -
     """Held-out check: train on service dates before ``holdout_from``, score
     the later lines, and report log loss of the model and of the training
     base rate. One scan builds the cells of both periods."""
-    parsed = _parsed(spark, data_dir).where(F.col("service_date").isNotNull())
+    parsed = parsed_lines(spark, data_dir).where(F.col("service_date").isNotNull())
     cells = risk_cells(parsed, F.col("service_date") >= F.lit(holdout_from)).cache()
     train = cells.where(~F.col("held_out")).drop("held_out")
     test = cells.where(F.col("held_out")).drop("held_out")

@@ -28,7 +28,8 @@ from tripwright.plans import sql_text as q
 from tripwright.sources.tables import trip_records
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip lines of ``data_dir``, parsed."""
     return parse.parse_trip_records(trip_records(spark, data_dir))
 
 
@@ -56,7 +57,7 @@ def peak_hours_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _route_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("service_date").isNotNull() & F.col("route").isNotNull())
         .select(F.col("route").alias("Route"), month_key("service_date").alias("month_key"), "passengers", "delay")
     )
@@ -104,7 +105,7 @@ def route_ytd_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, lines per delay category and their share of the route."""
     counts = (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .select(F.col("route").alias("Route"), delay_category("delay", null_is_long=False).alias("DelayCategory"))
         .groupBy("Route", "DelayCategory")
         .agg(_count().alias("lines"))
@@ -115,7 +116,7 @@ def delay_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_category_by_transport_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode and delay category: lines, mean delay and mean passengers."""
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .select(
             F.col("transport_type").alias("TransportType"),
             delay_category("delay", null_is_long=False).alias("DelayCategory"),
@@ -157,7 +158,7 @@ def top_delayed_routes_per_month(spark: SparkSession, data_dir: str, top: int =
 def top_departure_stations_per_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The departure stations boarding the most passengers in each month."""
     per_station = (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("service_date").isNotNull() & F.col("departure_station").isNotNull())
         .groupBy(month_key("service_date").alias("month_key"), F.col("departure_station").alias("DepartureStation"))
         .agg(_sum0("passengers").alias("passengers"), _count().alias("lines"))
@@ -173,7 +174,7 @@ def top_departure_stations_per_month(spark: SparkSession, data_dir: str, top: in
 def station_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-destination matrix with trips, passengers and mean ride duration."""
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull())
         .select(
             F.col("departure_station").alias("DepartureStation"),
@@ -189,7 +190,7 @@ def station_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_hour_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, the departure hour with the greatest mean load."""
     hourly = (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("route").isNotNull() & F.col("departure_minutes").isNotNull() & F.col("passengers").isNotNull())
         .groupBy(F.col("route").alias("Route"), hour_of_day("departure_minutes").alias("hour"))
         .agg(_mean("passengers").alias("avg_passengers"), _count().alias("lines"))
@@ -203,7 +204,7 @@ def busiest_hour_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean passengers by ISO weekday (1 = Monday) and departure hour."""
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("service_date").isNotNull() & F.col("departure_minutes").isNotNull())
         .groupBy(
             (F.weekday("service_date") + 1).alias("weekday"), hour_of_day("departure_minutes").alias("hour")
@@ -214,7 +215,7 @@ def weekday_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("service_date").isNotNull())
         .groupBy("service_date")
         .agg(_count().alias("trips"), _sum0("passengers").alias("passengers"), _mean("delay").alias("avg_delay"))
@@ -247,7 +248,7 @@ def daily_ridership_rolling_7d(spark: SparkSession, data_dir: str, days: int = 7
 def extreme_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, service days with a mean delay beyond the medium-delay bound."""
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("service_date").isNotNull())
         .groupBy(naming.folder_of_file("source_file").alias("feed"), "service_date")
         .agg(_count().alias("lines"), _mean("delay").alias("avg_delay"))
@@ -258,7 +259,7 @@ def extreme_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_histogram_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count for every delay value per transport mode."""
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .groupBy(F.col("transport_type").alias("TransportType"), "delay")
         .agg(_count().alias("lines"))
     )
@@ -267,7 +268,7 @@ def delay_histogram_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay and long delays per route and departure hour."""
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("route").isNotNull() & F.col("departure_minutes").isNotNull())
         .groupBy(F.col("route").alias("Route"), hour_of_day("departure_minutes").alias("hour"))
         .agg(
@@ -281,7 +282,7 @@ def route_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per departure station: mean delay and the share of long delays."""
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("departure_station").isNotNull())
         .groupBy(F.col("departure_station").alias("DepartureStation"))
         .agg(
@@ -303,7 +304,7 @@ def station_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_service_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and day: trips and the first and last departure."""
     return (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(
             F.col("route").isNotNull() & F.col("service_date").isNotNull() & F.col("departure_minutes").isNotNull()
         )
@@ -329,7 +330,7 @@ def route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = ["Route", "DepartureStation", "service_date"]
     minutes = (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(
             F.col("route").isNotNull()
             & F.col("service_date").isNotNull()
@@ -367,7 +368,7 @@ def route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, distinct departure, arrival and served stations."""
     ends = (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("route").isNotNull())
         .select(
             F.col("route").alias("Route"),
@@ -385,7 +386,7 @@ def route_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def transport_type_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service month, each mode's trips and share of the month."""
     counts = (
-        _parsed(spark, data_dir)
+        parsed_lines(spark, data_dir)
         .where(F.col("service_date").isNotNull())
         .groupBy(month_key("service_date").alias("month_key"), F.col("transport_type").alias("TransportType"))
         .agg(_count().alias("lines"))
