@@ -3,7 +3,6 @@ late lines and planted operating anomalies."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,31 +19,29 @@ def write_validated(records: DataFrame, output_root: str) -> tuple[str, str]:
     """Writes clean lines as a typed table and failing lines with their
     reasons as a quarantine table; returns both paths.
 
-    Lines are parsed and tagged once and kept for the two writes.
+    Each write scans the table itself rather than sharing a cache: caching
+    the whole table would copy every column of every line to executor disks.
     """
-    tagged = quality.reasons_of_typed(typed_lines(records)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean_path = f"{output_root}/clean"
-        quarantine_path = f"{output_root}/quarantine"
-        clean = tagged.where(F.size("reasons") == 0).select(
-            "source_file",
-            "line_no",
-            "service_date",
-            F.col("TransportType").alias("transport_type"),
-            F.col("Route").alias("route"),
-            "departure_minutes",
-            "arrival_minutes",
-            F.col("passenger_count").alias("passengers"),
-            F.col("DepartureStation").alias("departure_station"),
-            F.col("ArrivalStation").alias("arrival_station"),
-            F.col("delay_minutes").alias("delay"),
-        )
-        clean.write.mode("overwrite").parquet(clean_path)
-        tagged.where(F.size("reasons") > 0).select(*TRIP_RECORD_COLUMNS, "reasons").write.mode("overwrite").parquet(
-            quarantine_path
-        )
-    finally:
-        tagged.unpersist()
+    tagged = quality.reasons_of_typed(typed_lines(records))
+    clean_path = f"{output_root}/clean"
+    quarantine_path = f"{output_root}/quarantine"
+    clean = tagged.where(F.size("reasons") == 0).select(
+        "source_file",
+        "line_no",
+        "service_date",
+        F.col("TransportType").alias("transport_type"),
+        F.col("Route").alias("route"),
+        "departure_minutes",
+        "arrival_minutes",
+        F.col("passenger_count").alias("passengers"),
+        F.col("DepartureStation").alias("departure_station"),
+        F.col("ArrivalStation").alias("arrival_station"),
+        F.col("delay_minutes").alias("delay"),
+    )
+    clean.write.mode("overwrite").parquet(clean_path)
+    tagged.where(F.size("reasons") > 0).select(*TRIP_RECORD_COLUMNS, "reasons").write.mode("overwrite").parquet(
+        quarantine_path
+    )
     return clean_path, quarantine_path
 
 
