@@ -121,31 +121,27 @@ def overnight_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: lines, date range, passengers, routes and stations served.
 
-    Distinct routes and stations are counted after a (file, value) dedup, which
-    Spark runs as a partial aggregate, so a large file never ships its lines.
+    One scan: each line is exploded into its two station ends, line measures
+    count the first end only, and the two distinct counts (routes, stations)
+    run after a (file, value) dedup that Spark performs as a partial
+    aggregate, so a large file never ships its lines.
     """
     parsed = parse.parse_trip_records(trip_records(spark, data_dir))
-    totals = parsed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
+    ends = parsed.select(
+        "source_file",
+        "service_date",
+        "passengers",
+        "route",
+        F.posexplode(F.array("departure_station", "arrival_station")).alias("end", "station"),
+    )
+    first_end = F.col("end") == 0
+    return ends.groupBy("source_file").agg(
+        F.count(F.when(first_end, 1)).alias("lines"),
         F.min("service_date").alias("first_date"),
         F.max("service_date").alias("last_date"),
-        F.coalesce(F.sum("passengers"), F.lit(0)).cast("long").alias("passengers"),
+        F.coalesce(F.sum(F.when(first_end, F.col("passengers"))), F.lit(0)).cast("long").alias("passengers"),
         F.count_distinct("route").alias("routes"),
-    )
-    stations = (
-        parsed.select("source_file", F.explode(F.array("departure_station", "arrival_station")).alias("station"))
-        .where(F.col("station").isNotNull())
-        .groupBy("source_file")
-        .agg(F.count_distinct("station").alias("stations"))
-    )
-    return totals.join(stations, "source_file", "left").select(
-        "source_file",
-        "lines",
-        "first_date",
-        "last_date",
-        "passengers",
-        "routes",
-        F.coalesce("stations", F.lit(0)).cast("long").alias("stations"),
+        F.count_distinct("station").alias("stations"),
     )
 
 
