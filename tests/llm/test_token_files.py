@@ -27,7 +27,7 @@ def test_files_hold_what_direct_encoding_gives(spark, documents, odd_texts, tmp_
 
     direct = Tokenizer.from_file(TOKENIZER)
     direct.encode_special_tokens = True
-    hard = ["a  b", " lead", "trail ", "x \n y", "it's 'll  \t", "  a 　b", "no\nspace 12 3,4 <|endoftext|> z", "\n", " "]
+    hard = ["a  b", " lead", "trail ", "x \n y", "it's 'll  \t", "  a 　b", "no\nspace 12 3,4 <|endoftext|> z", "\n", " ", "a \nfoo foo", "foo b", "end.\nNext ends,\n\nx", "...| a.b, c!? ño, Ǆx."]
     texts = [*odd_texts, *hard]
     t.write_tokens(documents(texts), f"{tmp_path}/t", TOKENIZER)
     start = 0

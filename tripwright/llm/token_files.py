@@ -15,6 +15,7 @@ the end id.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ RUN = 1024
 #: Ids in a block, about; a longer document has a block of its own.
 BLOCK = 1 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 END = b"\0\0\0\0"
 
 
@@ -90,40 +91,64 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    Byte-level tokenizers never join tokens across a single space between two
-    visible characters. Texts that have other white space beside a space are
-    encoded whole.
+    Byte-level tokenizers split text by a fixed pattern before they merge. It
+    always splits before a single space between two visible characters, around
+    a single line feed between two, and between a letter and a mark such as a
+    comma. Texts with other white space beside a space are encoded whole.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a text can't smuggle in control tokens
-        self.known: dict[str, bytes | None] = {}
+        shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # How the model writes the bytes of each letter.
+        self.letters = {i: shown.pre_tokenize_str(chr(i))[0][0] for i in range(1, 0x250)}
+        self.marks = lru_cache(maxsize=1000)(self.whole)
+        self.spaced, self.bare = _KnownWords(self, " "), _KnownWords(self, "")
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         for text in texts:
-            # The first word has no space before it; a line feed marks it, which no other key starts with.
-            words = text.split(" ")
-            words[0] = "\n" + words[0]
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                whole = [w for w in new if not w[-1:].isspace() and (w[:1] == "\n" or w and not w[0].isspace())]
-                self.known.update(dict.fromkeys(new))
-                self.known.update(zip(whole, self._ids([w[1:] if w[0] == "\n" else " " + w for w in whole])))
+            if len(self.spaced) + len(self.bare) > REMEMBERED:
+                self.spaced.clear()
+                self.bare.clear()
+            first, *rest = text.split(" ")
             try:
-                yield b"".join(map(self.known.__getitem__, words))
+                yield self.bare[first] + b"".join(map(self.spaced.__getitem__, rest))
             except TypeError:  # a word without ids of its own
-                yield self._ids([text])[0]
+                yield self.whole(text)
+
+
+class _KnownWords(dict):
+    """Ids by word, for words with a space before them or without; None where the neighbours matter."""
+
+    def __init__(self, encoder: WordEncoder, space: str):
+        super().__init__()
+        self.encoder, self.space = encoder, space
+
+    def __missing__(self, word: str) -> bytes | None:
+        if word.isalpha() and max(word) < "\u0250":
+            shown = (self.space + word).translate(self.encoder.letters)
+            ids = array("I", [t.id for t in self.encoder.tokenizer.model.tokenize(shown)]).tobytes()
+            self[word] = ids
+            return ids
+        core = word.rstrip(".,;:!?|*%&$#")
+        if core != word and core[-1:].isalpha():
+            ids = self[word] = self[core] + self.encoder.marks(word[len(core) :])
+            return ids
+        if not word or word[0].isspace() or word[-1].isspace():
+            return None
+        line, feed, after = word.partition("\n")
+        if feed:
+            parts = (self[line], self.encoder.marks("\n"), self.encoder.bare[after])
+            return None if None in parts else b"".join(parts)
+        ids = self[word] = self.encoder.whole(self.space + word)
+        return ids
 
 
 @lru_cache(maxsize=1)
