@@ -131,10 +131,14 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Toxicit
     # Each class counts as in the whole table, not as in the sample.
     weight = np.where(y == 1, 1 / share[1], 1 / share[0])
     line = np.array([1.0, 0.0])
+    loss = lambda line: (weight * np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ line))).sum() + 0.05 * line @ line
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
-        line += np.linalg.solve(curve, x.T @ (weight * (y - p)) - 1e-2 * line)
+        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
+        step = np.linalg.solve(curve, x.T @ (weight * (y - p)) - 0.1 * line)
+        while loss(line + step) > loss(line) and abs(step).max() > 1e-9:
+            step /= 2
+        line += step
     return ToxicityModel(stems(by_part), *map(float, line))
 
 
