@@ -36,7 +36,7 @@ BANDS, ROWS = 32, 7
 #: Links whose minima agree less than this are dropped before the full sets are compared.
 LIKELY = 0.62
 #: How often buckets that hold several components try new leaders.
-ROUNDS = 4
+ROUNDS = 3
 
 
 def _functions() -> tuple[np.ndarray, np.ndarray]:
@@ -101,18 +101,16 @@ def components(links: DataFrame) -> DataFrame:
 
     edge = lambda a, b: (F.greatest(a, b).alias("node"), F.least(a, b).alias("leader"))
     edges = stored(links.select(*edge(F.col("node"), F.col("leader"))).filter("node != leader").distinct(), "links")
-    before = None
-    while True:
-        mark = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "leader").cast("decimal(38,0)"))).first()
-        if mark == before or not mark[0]:
-            return edges.select("node", F.col("leader").alias("root"))
-        before = mark
+    # Done when each node has one leader and no leader is a node itself.
+    ends = F.inline(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("led")), F.struct(F.col("leader").alias("id"), F.lit(0).alias("led"))))
+    while not edges.select(ends).groupBy("id").agg(F.sum("led").alias("led"), F.min("led").alias("low")).filter("led > 1 or led = 1 and low = 0").isEmpty():
         both = edges.unionByName(edges.select(F.col("leader").alias("node"), F.col("node").alias("leader")))
         large = joined(both).filter("leader > node").select(F.col("leader").alias("node"), F.least("least", "node").alias("leader"))
         large = stored(large.distinct(), "large-star")
         pairs = F.array(F.struct(F.col("node"), F.col("least").alias("leader")), F.struct(F.col("leader").alias("node"), F.col("least").alias("leader")))
         small = joined(large).select(F.inline(pairs)).filter("node != leader")
         edges = stored(small.distinct(), "small-star")
+    return edges.select("node", F.col("leader").alias("root"))
 
 
 def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +129,8 @@ def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     own = sketches.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     spread = own.select(F.col("row").alias("node"), F.posexplode("buckets").alias("band", "bucket"))
-    crowded = stored(spread.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "crowded")
+    led = spread.groupBy("band", "bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n"))
+    crowded = stored(led.filter("n > 1").drop("n"), "crowded")
     buckets = stored(spread.join(crowded, ["band", "bucket"]), "buckets")
 
     in_pairs = buckets.select("node").distinct()
@@ -141,15 +140,14 @@ def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = (minima.select(F.col("row").alias(n), F.col("minima").alias(f"{n}_minima")) for n in ("leader", "node"))
         near = pairs.join(b, "node").join(a, "leader").mapInArrow(_likely, "node long, leader long")
-        whole = stored(near, "likely").join(texts.withColumnRenamed("row", "node"), "node")
+        whole = near.join(texts.withColumnRenamed("row", "node"), "node")
         leaders = texts.select(F.col("row").alias("leader"), F.col("text").alias("leader_text"))
         return stored(whole.join(leaders, "leader").mapInArrow(_similar, "node long, leader long"), "confirmed")
 
-    least = stored(buckets.groupBy("band", "bucket").agg(F.min("node").alias("leader")), "leaders")
-    pairs = buckets.join(least, ["band", "bucket"]).filter("node != leader").select("node", "leader").distinct()
+    pairs = buckets.filter("node != leader").select("node", "leader").distinct()
     roots = components(confirmed(pairs))
     for turn in range(ROUNDS):
-        held = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        held = buckets.drop("leader").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         held = stored(held, "held")
         drawn = F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)), F.col("node").alias("leader"), F.col("root").alias("leads"))).alias("drawn")
         split = held.groupBy("band", "bucket").agg(drawn, F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
