@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.plans import approximate as ap
 from tripwright.plans import batch_tables as bt
 from tripwright.plans import incremental as inc
-from tripwright.plans import inferred as inf
 from tripwright.plans import landing as ld
 from tripwright.plans import models as ml
 from tripwright.plans import network as nw
@@ -97,7 +96,6 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "apply_weather": (sy.apply_weather, None),
     "generate_trips": (sy.generate_trips, None),
     "generate_trips_corrected": (sy.generate_trips_corrected, None),
-    "read_csv_inferred": (inf.read_csv_inferred, None),
     "hourly_load_forecast": (ml.hourly_load_forecast, None),
     "long_delay_risk_model": (ml.long_delay_risk_model, None),
     "hourly_load_forecast_backtest": (ml.hourly_load_forecast_backtest, None),

@@ -3,10 +3,7 @@ their outputs are called, and which outputs exist."""
 
 from __future__ import annotations
 
-import bisect
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import naming
@@ -66,41 +63,17 @@ def pending(batches: DataFrame, processed: DataFrame) -> DataFrame:
     return output_presence(batches, processed).where(F.col("present") < len(OUTPUT_COLUMNS))
 
 
-def _count_overtaking(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one feed's files: how many later-month files landed earlier.
-
-    Files are visited in landing order while a sorted list of the months seen
-    so far answers each count by bisection, O(n log n) for the feed.
-    """
-    pdf = pdf.sort_values(["modified_at", "month_key", "source_file"], kind="mergesort")
-    seen: list[str] = []
-    counts = []
-    stamps = pdf["modified_at"].tolist()
-    months = pdf["month_key"].tolist()
-    i = 0
-    while i < len(pdf):
-        j = i
-        while j < len(pdf) and stamps[j] == stamps[i]:
-            j += 1
-        for k in range(i, j):
-            counts.append(len(seen) - bisect.bisect_right(seen, months[k]))
-        for k in range(i, j):
-            bisect.insort(seen, months[k])
-        i = j
-    out = pdf.assign(overtaken_by=counts)
-    return out[out["overtaken_by"] > 0][["source_file", "feed", "month_key", "modified_at", "overtaken_by"]]
-
-
 def late_arriving(batches: DataFrame) -> DataFrame:
     """Monthly files that landed after a file for a later month of the feed.
 
-    Counting is per feed, where a feed holds one file per month, so each group
-    is bounded by the months in the time span, not by the data size.
+    Each file is compared with the others of its feed, at most one for each
+    month of the time span. Landing times are compared as instants.
     """
     monthly = batches.where(F.col("month_key").isNotNull() & F.col("feed").isNotNull()).select(
         "source_file", "feed", "month_key", "modified_at"
     )
-    return monthly.groupBy("feed").applyInPandas(
-        _count_overtaking,
-        "source_file string, feed string, month_key string, modified_at timestamp, overtaken_by bigint",
-    )
+    landed = F.struct(F.unix_micros("modified_at").alias("at"), F.col("month_key").alias("month"))
+    others = F.collect_list(landed).over(Window.partitionBy("feed"))
+    overtakes = lambda x: (x["at"] < F.unix_micros("modified_at")) & (x["month"] > F.col("month_key"))
+    counted = monthly.withColumn("others", others).withColumn("overtaken_by", F.size(F.filter("others", overtakes)).cast("long"))
+    return counted.where("overtaken_by > 0").drop("others")

@@ -84,7 +84,9 @@ def weather_days(days: DataFrame, seed: int, k: int = WEATHER_DAYS_PER_MONTH) ->
 def draw_trips(days: DataFrame, seed: int, per_day: int = TRIPS_PER_DAY) -> DataFrame:
     """``per_day`` trips for each day, every field drawn independently and
     uniformly; keeps ``trip_no`` as the row key for later steps."""
-    trips = days.select("batch_id", "Date", F.explode(F.sequence(F.lit(0), F.lit(per_day - 1))).alias("trip_no"))
+    # A calendar comes from one task; its days are spread before they grow into trips.
+    tasks = max(2, days.sparkSession.sparkContext.defaultParallelism)
+    trips = days.repartition(tasks, "Date").select("batch_id", "Date", F.explode(F.sequence(F.lit(0), F.lit(per_day - 1))).alias("trip_no"))
     key = (F.col("Date"), F.col("trip_no"))
     mode = F.element_at(F.array(*[F.lit(t) for t in TRANSPORT_TYPES]), uniform_int(seed, "mode", 1, len(TRANSPORT_TYPES), *key))
     departure = uniform_int(seed, "hour", *DEPARTURE_HOURS, *key) * 60 + uniform_int(seed, "minute", 0, 59, *key)

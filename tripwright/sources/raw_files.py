@@ -72,7 +72,8 @@ def read_trip_lines(spark: SparkSession, zone_root: str, sep: str = ",") -> Data
         .csv(root)
         .select(
             *RAW_TEXT_COLUMNS,
-            F.col("_metadata.file_path").alias("file"),
+            # Spark reports the path URL-encoded, where a plus sign stands for itself.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),
         )
@@ -88,3 +89,9 @@ def read_trip_lines(spark: SparkSession, zone_root: str, sep: str = ",") -> Data
         (F.col("before") + (F.col("seq") - F.col("first_seq")) + 2).cast("int").alias("line_no"),
         *RAW_TEXT_COLUMNS,
     )
+
+
+def read_raw_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Reads raw trip CSV files binding columns by header name and inferring
+    types, as the legacy monthly job read each file."""
+    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
