@@ -30,7 +30,7 @@ def brute_force(rows):
 
 
 def corpus():
-    """Chains of edited copies, whose ends may differ by more than the bound."""
+    """Chains of edited copies, whose ends may differ by more than the bound, and texts with a common passage."""
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(3000)] + ["Über", "THE", "the"]
     texts = []
@@ -41,6 +41,11 @@ def corpus():
             text = list(text)
             for _ in range(max(1, len(text) // rng.choice([15, 40]))):
                 text[rng.randrange(len(text))] = rng.choice(vocabulary)
+    # One passage brings many texts into common buckets, though only pairs of them are similar.
+    passage = rng.choices(vocabulary, k=120)
+    for _ in range(60):
+        text = passage + rng.choices(vocabulary, k=22)
+        texts += [" ".join(text), " ".join([*text, "end"])]
     return texts
 
 

@@ -7,10 +7,11 @@ connected components of these links.
 1. Each set is reduced to the minima of many universal hash functions. The
    minima, cut into bands, put similar sets into common buckets.
 2. Documents with equal sets become one node, so copies cost nothing further.
-3. Each bucket links its nodes to one leader, never all to all. The minima
-   first estimate each link's similarity, then the full sets confirm it.
+3. Each bucket compares its nodes with one leader. Two bits of each minimum
+   first estimate the similarity, then the full sets confirm it.
 4. Alternating large-star and small-star steps find the components. While
-   buckets still hold nodes of several components, they try new leaders.
+   buckets still hold nodes of several components, they try new leaders, until
+   every two nodes of a bucket are compared or known to be in one component.
 
 Texts without words have empty sets and stand alone. Every row is a document
 of its own, also where ids repeat or are NULL. A group is named after its
@@ -33,10 +34,11 @@ from tripwright.llm.shingles import mixed, word_pair_sets
 SIMILAR = 80
 #: At 80% similarity a pair shares a bucket with probability 0.9995.
 BANDS, ROWS = 32, 7
-#: Links whose minima agree less than this are dropped before the full sets are compared.
-LIKELY = 0.62
-#: How often buckets that hold several components try new leaders.
-ROUNDS = 3
+#: At 80% similarity more minima than this differ in their two bits for 1 in 1500 pairs.
+UNLIKE = 51
+#: A bucket compares so many times more leaders in each round as in the one before.
+MORE_LEADERS = 16
+PLACES = 1 << 31
 
 
 def _functions() -> tuple[np.ndarray, np.ndarray]:
@@ -52,11 +54,11 @@ def _minima(pairs: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.n
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each row its set's size, identity, buckets and one byte of each minimum."""
+    """For each row its set's size, identity, buckets and two bits of each minimum."""
     factors, offsets = _functions()
     places = np.arange(1, ROWS + 1, dtype=np.uint64)
     for batch in batches:
-        sizes, ones, twos, buckets, minima = [], [], [], [], []
+        sizes, ones, twos, buckets, signatures = [], [], [], [], []
         for pairs in word_pair_sets(batch["text"]):
             least = _minima(pairs, factors, offsets)
             sizes.append(len(pairs))
@@ -64,26 +66,36 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             twos.append(int(mixed(pairs ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
             keys = mixed((mixed(least.reshape(BANDS, ROWS) + places)).sum(axis=1, dtype=np.uint64))
             buckets.append(keys.view(np.int64) if len(pairs) else [])
-            minima.append((mixed(least) & np.uint64(255)).astype(np.uint8).tobytes())
+            bits = np.zeros((2, 256), bool)
+            bits[:, : len(least)] = mixed(least) >> np.array([[0], [1]], np.uint64) & np.uint64(1)
+            signatures.append(np.packbits(bits).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch["row"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ones, pa.int64()), pa.array(twos, pa.int64()), pa.array(buckets, pa.list_(pa.int64())), pa.array(minima, pa.binary())],
-            names=["row", "doc_id", "n_shingles", "one", "two", "buckets", "minima"],
+            [batch["row"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ones, pa.int64()), pa.array(twos, pa.int64()), pa.array(buckets, pa.list_(pa.int64())), pa.array(signatures, pa.list_(pa.int64()))],
+            names=["row", "doc_id", "n_shingles", "one", "two", "buckets", "signature"],
         )
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs of rows whose full sets are similar enough."""
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        a, leaders = batch["leader"].to_pylist(), iter(())
-        # Rows of one leader follow each other, so its set is made once.
-        fresh = [i for i in range(len(a)) if not i or a[i] != a[i - 1]]
-        leaders, keep, own = word_pair_sets(batch["leader_text"].take(pa.array(fresh, pa.int64()))), [], None
         for i, pairs in enumerate(word_pair_sets(batch["text"])):
-            if not i or a[i] != a[i - 1]:
-                own = next(leaders)
-            common = len(np.intersect1d(own, pairs, assume_unique=True))
-            keep.append(100 * common >= SIMILAR * (len(own) + len(pairs) - common))
-        yield batch.select(["node", "leader"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch["row"].slice(i, 1), pa.array([pairs.view(np.int64)], pa.list_(pa.int64()))], names=["row", "pairs"])
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps the rows whose full sets are similar enough."""
+    for batch in batches:
+        a, keep = batch["leader"].to_numpy(), []
+        changes = np.flatnonzero(np.diff(a)) + 1
+        # Rows of one leader follow each other and are compared with its set together.
+        for start, stop in zip([0, *changes], [*changes, len(a)]):
+            own = batch["leader_pairs"][start].values.to_numpy().view(np.uint64)
+            others = batch["pairs"].slice(start, stop - start)
+            values = others.flatten().to_numpy().view(np.uint64)
+            found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+            sizes = others.value_lengths().to_numpy()
+            common = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+            keep.append(100 * common >= SIMILAR * (len(own) + sizes - common))
+        yield batch.select(["node", "leader"]).filter(pa.array(np.concatenate(keep) if len(a) else [], pa.bool_()))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -113,6 +125,19 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select("node", F.col("leader").alias("root"))
 
 
+def _likely(held: DataFrame) -> DataFrame:
+    """Pairs of a bucket's nodes and leaders that may be similar and are not yet in one component."""
+    led = held.filter("leads").select("band", "bucket", *(F.col(c).alias(f"leader_{c}") for c in ("node", "root", "size", "signature")))
+    low, high = F.least("size", "leader_size"), F.greatest("size", "leader_size")
+    differ = [F.get("signature", F.lit(i)).bitwiseXOR(F.get("leader_signature", F.lit(i))) for i in range(8)]
+    unlike = sum(F.bit_count(differ[i].bitwiseOR(differ[i + 4])) for i in range(4))
+    # Two leaders meet once.
+    pairs = held.join(led, ["band", "bucket"]).filter("root != leader_root and (not leads or node > leader_node)")
+    pairs = pairs.filter((100 * low >= SIMILAR * high) & (unlike <= UNLIKE)).select("node", F.col("leader_node").alias("leader"))
+    # A pair is small but its sets are not: a fixed number keeps adaptive execution from merging the tasks.
+    return pairs.repartition(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").distinct()
+
+
 def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents with a number for each ``row``, and each row's size and group.
 
@@ -120,7 +145,7 @@ def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     and ``keeper``, the row that stands for its group.
     """
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
-    schema = "row long, doc_id long, n_shingles long, one long, two long, buckets array<long>, minima binary"
+    schema = "row long, doc_id long, n_shingles long, one long, two long, buckets array<long>, signature array<long>"
     text = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").alias("text"))
     sketches = stored(text.mapInArrow(_sketch, schema), "sketches")
     # The smallest id comes first, whatever the order of the rows.
@@ -129,35 +154,37 @@ def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     own = sketches.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     spread = own.select(F.col("row").alias("node"), F.posexplode("buckets").alias("band", "bucket"))
-    led = spread.groupBy("band", "bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n"))
-    crowded = stored(led.filter("n > 1").drop("n"), "crowded")
-    buckets = stored(spread.join(crowded, ["band", "bucket"]), "buckets")
-
-    in_pairs = buckets.select("node").distinct()
-    texts = stored(text.join(in_pairs, F.col("row") == F.col("node"), "left_semi").select("row", "text"), "texts")
-    minima = sketches.select("row", "minima")
+    crowded = spread.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    shared = stored(spread.join(crowded, ["band", "bucket"], "left_semi"), "buckets")
+    signatures = sketches.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "signature")
+    unmet = shared.join(signatures, "node").withColumn("root", F.col("node"))
+    compared = text.join(shared.select("node"), F.col("row") == F.col("node"), "left_semi").select("row", "text")
+    sets = stored(compared.mapInArrow(_sets, "row long, pairs array<long>"), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        a, b = (minima.select(F.col("row").alias(n), F.col("minima").alias(f"{n}_minima")) for n in ("leader", "node"))
-        near = pairs.join(b, "node").join(a, "leader").mapInArrow(_likely, "node long, leader long")
-        whole = near.join(texts.withColumnRenamed("row", "node"), "node")
-        leaders = texts.select(F.col("row").alias("leader"), F.col("text").alias("leader_text"))
+        whole = pairs.join(sets.withColumnRenamed("row", "node"), "node")
+        leaders = sets.select(F.col("row").alias("leader"), F.col("pairs").alias("leader_pairs"))
         return stored(whole.join(leaders, "leader").mapInArrow(_similar, "node long, leader long"), "confirmed")
 
-    pairs = buckets.filter("node != leader").select("node", "leader").distinct()
-    roots = components(confirmed(pairs))
-    for turn in range(ROUNDS):
-        held = buckets.drop("leader").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        held = stored(held, "held")
-        drawn = F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)), F.col("node").alias("leader"), F.col("root").alias("leads"))).alias("drawn")
-        split = held.groupBy("band", "bucket").agg(drawn, F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-        split = stored(split.select("band", "bucket", "drawn.leader", "drawn.leads"), "split")
-        pairs = held.join(split, ["band", "bucket"]).filter("root != leads").select("node", "leader").distinct()
-        found = confirmed(pairs)
-        if found.isEmpty():
+    # A node has the same place in the order of all its buckets, so that they choose the same leaders.
+    place = F.pmod(F.xxhash64("node"), F.lit(PLACES))
+    roots, more = None, 0
+    while True:
+        counts = F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
+        split = unmet.groupBy("band", "bucket").agg(*counts).filter("low != high").drop("low", "high")
+        leads = (place == F.col("first")) | (place * F.col("n") < F.lit(more * PLACES))
+        held = stored(unmet.join(split, ["band", "bucket"]).withColumn("leads", leads).drop("n", "first"), "held")
+        if held.isEmpty():
             break
-        roots = components(found.unionByName(roots.withColumnRenamed("root", "leader")))
-
+        found = confirmed(_likely(held))
+        if roots is None or not found.isEmpty():
+            roots = components(found if roots is None else found.unionByName(roots.withColumnRenamed("root", "leader")))
+        # A leader has met all others of its bucket, so it needs no further round.
+        unmet = held.filter("not leads").drop("leads", "root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        more = max(1, more) * MORE_LEADERS
+
+    if roots is None:
+        roots = nodes.select("node", F.col("node").alias("root"))
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = stored(grouped.groupBy("root").agg(F.min("first").alias("named")), "named")
     classes = stored(grouped.join(named, "root").select("one", "two", "named"), "classes")
@@ -172,13 +199,6 @@ def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs whose minima agree often enough."""
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[f"{n}_minima"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for n in ("leader", "node"))
-        yield batch.select(["node", "leader"]).filter(pa.array((a == b).mean(axis=1) >= LIKELY))
-
-
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, with its columns unchanged."""
     rows, groups = group_documents(docs)
