@@ -5,11 +5,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests import landing_fixture as fx
-from tripwright.operators import enrich, outputs
+from tripwright.operators import enrich, landing, outputs
 from tripwright.operators.enrich import ENRICHED_COLUMNS
-from tripwright.plans import incremental
+from tripwright.plans import incremental, retention
 from tripwright.sources.outputs import read_csv_table
-from tripwright.sources.tables import trip_records
+from tripwright.sources.raw_files import list_outputs
+from tripwright.sources.tables import landing_files, trip_records
 
 
 def _zone(spark, **kw):
@@ -94,3 +95,32 @@ def test_summary_names_the_batches_or_none(spark):
     ]
     empty = incremental.read_ledger(spark, out).where("run_id = 'none'")
     assert incremental.summarize(empty) == "No file has been processed"
+
+
+def test_batch_that_became_empty_keeps_no_old_rows(spark):
+    data = _zone(spark)
+    out = tempfile.mkdtemp(prefix="tw-out-")
+    incremental.process_backlog(spark, data, out)
+    emptied = trip_records(spark, data).where(F.col("source_file") != fx.batch_path("1995_02"))
+    paths = spark.createDataFrame([(fx.batch_path("1995_02"),)], "source_file string")
+    report = incremental.reprocess(spark, emptied, landing_files(spark, data), paths, out)
+    assert [r.lines for r in report.collect()] == [0]
+    for table in ("transport", "peakhours", "routes"):
+        left = spark.read.option("header", True).csv(f"{out}/processed/{table}")
+        assert left.select(F.substring(F.regexp_extract("batch", "[0-9_]+", 0), 2, 7)).distinct().count() == 4
+
+
+def test_written_outputs_mark_their_batches_done(spark):
+    data = _zone(spark, header_only=True)
+    out = tempfile.mkdtemp(prefix="tw-out-")
+    report = incremental.process_backlog(spark, data, out).collect()
+    listed = list_outputs(spark, out)
+    assert {r.path for r in listed.collect()} == {r[c] for r in report for c in landing.OUTPUT_COLUMNS}
+    assert landing.pending(landing.trip_batches(landing_files(spark, data)), listed).isEmpty()
+
+
+def test_archived_files_are_left_out(spark):
+    data = _zone(spark)
+    root = tempfile.mkdtemp(prefix="tw-out-")
+    retention.archive_oldest(spark, data, root).collect()
+    assert _taken(incremental.process_pending_batches(spark, data, root)) == [fx.batch_path("1995_02"), fx.batch_path("1995_03")]

@@ -7,7 +7,7 @@ from tripwright.catalog import JOBS
 from tripwright.operators import batch_stats
 from tripwright.operators.parse import typed_lines
 from tripwright.plans import incremental
-from tripwright.sources.tables import landing_files, processed_files, trip_records
+from tripwright.sources.tables import landing_files, lines_of, processed_files, trip_records
 
 READ_ONLY_REPORTS = sorted(
     name
@@ -38,7 +38,7 @@ def test_capped_run_pushes_its_batches_into_the_scan(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     done = incremental.done_listing(processed_files(spark, data_dir), spark.createDataFrame([], incremental.outputs.LEDGER_SCHEMA))
     selected = incremental.select_pending(landing_files(spark, data_dir), done, 2)
-    lines = incremental._lines_of(trip_records(spark, data_dir), selected, small=True)
+    lines = lines_of(trip_records(spark, data_dir), selected, small=True)
     plan = _plan(batch_stats.peak_hours_typed(typed_lines(lines)))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "PushedFilters: [In(source_file" in scan

@@ -8,9 +8,10 @@ line number, so every job runs unchanged over files on storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripwright.functions import naming
 from tripwright.sources.tables import LISTING_SCHEMA, RAW_TEXT_COLUMNS
 
 RAW_CSV_TEXT_SCHEMA = ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS)
@@ -51,6 +52,31 @@ def list_zone(spark: SparkSession, zone_root: str) -> DataFrame:
     ).to(spark.createDataFrame([], LISTING_SCHEMA).schema)
 
 
+def _decoded(path: Column) -> Column:
+    """A URL-encoded path as text; a plus sign in it stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def list_outputs(spark: SparkSession, output_root: str) -> DataFrame:
+    """The batch tables written under ``output_root``, one row per output.
+
+    An output is a folder of part files. It is listed under the path that the
+    job reports name, such as ``processed/routes/<feed>/<name>``, with the
+    size of its files and the time of the newest. No outputs give no rows.
+    """
+    zone = _qualified(spark, f"{output_root}/{naming.PROCESSED_ZONE}")
+    hzone = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone)
+    if not hzone.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hzone):
+        return spark.createDataFrame([], LISTING_SCHEMA)
+    part = lambda i: _decoded(F.regexp_extract("path", "^([^/]+/[^/]+)/feed=([^/]+)/batch=([^/]+)/", i))
+    files = list_zone(spark, zone).select(part(1).alias("table"), part(2).alias("feed"), part(3).alias("name"), "size_bytes", "modified_at")
+    return (
+        files.where("name != ''")
+        .groupBy(F.concat_ws("/", "table", "feed", "name").alias("path"), "name")
+        .agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
+    )
+
+
 def read_trip_lines(spark: SparkSession, zone_root: str, sep: str = ",") -> DataFrame:
     """Raw trip lines of every '*.csv' file under ``zone_root`` as text cells.
 
@@ -72,8 +98,7 @@ def read_trip_lines(spark: SparkSession, zone_root: str, sep: str = ",") -> Data
         .csv(root)
         .select(
             *RAW_TEXT_COLUMNS,
-            # Spark reports the path URL-encoded, where a plus sign stands for itself.
-            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file"),
+            _decoded(F.col("_metadata.file_path")).alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),
         )

@@ -8,6 +8,7 @@ objects in the raw, processed and archive zones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TEXT_COLUMNS = (
     "Date",
@@ -47,3 +48,14 @@ def processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archive_files").select(*LISTING_COLUMNS)
+
+
+def lines_of(records: DataFrame, selected: DataFrame, small: bool) -> DataFrame:
+    """The selected batches' lines. A capped selection is collected (at most
+    the cap's worth of paths) and becomes an IN filter that reaches the
+    Parquet scan; an uncapped one is a semi-join that adaptive execution can
+    still turn into a broadcast once it has measured the selection."""
+    if small:
+        paths = [r.source_file for r in selected.select("source_file").collect()]
+        return records.where(F.col("source_file").isin(paths))
+    return records.join(selected.select("source_file"), "source_file", "left_semi")
