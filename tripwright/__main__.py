@@ -1,10 +1,13 @@
-"""Command line: run one job over a folder of landing-zone tables.
+"""Command line: run one job over a folder of landing-zone tables, or process
+a folder of raw trip files.
 
     python -m tripwright list
     python -m tripwright run JOB DATA_DIR [--show N] [--out PATH] [--master URL]
+    python -m tripwright process RAW_DIR OUTPUT_DIR [--max-batches N] [--master URL]
 
 ``run`` prints the first N result rows, or writes the whole result as
-Parquet to PATH with --out.
+Parquet to PATH with --out. ``process`` takes the next pending CSV batches
+under RAW_DIR, writes their tables to OUTPUT_DIR and reports them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import argparse
 import sys
 
 from tripwright.catalog import JOBS
+from tripwright.plans.incremental import DEFAULT_MAX_BATCHES, process_landing_folder, summarize
 from tripwright.session import build_session
 
 
@@ -26,6 +30,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--out")
     run.add_argument("--master")
+    process = sub.add_parser("process", help="process the next raw trip files of a folder")
+    process.add_argument("raw_dir")
+    process.add_argument("output_dir")
+    process.add_argument("--max-batches", type=int, default=DEFAULT_MAX_BATCHES)
+    process.add_argument("--master")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, (job, _) in sorted(JOBS.items()):
@@ -33,6 +42,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:40s} {summary}")
         return 0
     spark = build_session(args.master)
+    if args.command == "process":
+        print(summarize(process_landing_folder(spark, args.raw_dir, args.output_dir, args.max_batches)))
+        spark.stop()
+        return 0
     result = JOBS[args.job][0](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

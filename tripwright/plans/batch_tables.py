@@ -121,24 +121,30 @@ def overnight_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: lines, date range, passengers, routes and stations served.
 
-    One scan: each line is exploded into its two station ends, line measures
-    count the first end only, and the two distinct counts (routes, stations)
-    run after a (file, value) dedup that Spark performs as a partial
-    aggregate, so a large file never ships its lines.
+    One scan: lines are first summed per file, route and pair of stations, and
+    only these few rows are split into their two ends for the distinct counts.
     """
     parsed = parse.parse_trip_records(trip_records(spark, data_dir))
-    ends = parsed.select(
+    pairs = parsed.groupBy("source_file", "route", "departure_station", "arrival_station").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("service_date").alias("first_date"),
+        F.max("service_date").alias("last_date"),
+        F.sum("passengers").alias("passengers"),
+    )
+    ends = pairs.select(
         "source_file",
-        "service_date",
+        "lines",
+        "first_date",
+        "last_date",
         "passengers",
         "route",
         F.posexplode(F.array("departure_station", "arrival_station")).alias("end", "station"),
     )
     first_end = F.col("end") == 0
     return ends.groupBy("source_file").agg(
-        F.count(F.when(first_end, 1)).alias("lines"),
-        F.min("service_date").alias("first_date"),
-        F.max("service_date").alias("last_date"),
+        F.sum(F.when(first_end, F.col("lines"))).alias("lines"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
         F.coalesce(F.sum(F.when(first_end, F.col("passengers"))), F.lit(0)).cast("long").alias("passengers"),
         F.count_distinct("route").alias("routes"),
         F.count_distinct("station").alias("stations"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.parsing import LONG_DELAY_BOUND, hour_of_day, month_index, month_key_of_index
 from tripwright.plans.network import parsed_lines
+from tripwright.session import stable
 
 RISK_FEATURES = ("Route", "TransportType", "hour", "weekday")
 MISSING_LABEL = "(missing)"
@@ -65,7 +66,7 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     one after the newest service month (a single collected scalar). The hour
     table holds at most 24 rows, so broadcasting it is bounded.
     """
-    series = monthly_hourly_load(parsed_lines(spark, data_dir)).cache()
+    series = stable(monthly_hourly_load(parsed_lines(spark, data_dir)))
     newest = series.agg(F.max("m")).first()[0]
     target = month_key_of_index(F.lit(newest + 1 if newest is not None else 0))
     return shrunk_level(series).select(
@@ -153,7 +154,7 @@ def long_delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance of a long delay (over 20 minutes) for every route,
     mode, departure hour and weekday combination seen, beside its observed
     rate and line count."""
-    cells = risk_cells(parsed_lines(spark, data_dir)).cache()
+    cells = stable(risk_cells(parsed_lines(spark, data_dir)))
     model = fit_risk_model(cells)
     return score_cells(model, cells).select(
         "Route",
@@ -191,7 +192,7 @@ def backtest_risk_model(spark: SparkSession, data_dir: str, holdout_from: str) -
     the later lines, and report log loss of the model and of the training
     base rate. One scan builds the cells of both periods."""
     parsed = parsed_lines(spark, data_dir).where(F.col("service_date").isNotNull())
-    cells = risk_cells(parsed, F.col("service_date") >= F.lit(holdout_from)).cache()
+    cells = stable(risk_cells(parsed, F.col("service_date") >= F.lit(holdout_from)))
     train = cells.where(~F.col("held_out")).drop("held_out")
     test = cells.where(F.col("held_out")).drop("held_out")
     model = fit_risk_model(train)

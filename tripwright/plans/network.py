@@ -25,6 +25,7 @@ from tripwright.functions.parsing import (
 from tripwright.functions import naming
 from tripwright.operators import batch_stats, parse
 from tripwright.plans import sql_text as q
+from tripwright.session import stable
 from tripwright.sources.tables import trip_records
 
 
@@ -234,7 +235,7 @@ def daily_ridership_rolling_7d(spark: SparkSession, data_dir: str, days: int = 7
     summed there: a distributed aggregate rather than one global ordered
     window, and calendar gaps count as zero by construction.
     """
-    daily = _daily(spark, data_dir).select("service_date", "passengers").cache()
+    daily = stable(_daily(spark, data_dir).select("service_date", "passengers"))
     spread = daily.select(
         F.explode(F.sequence(F.col("service_date"), F.date_add("service_date", days - 1))).alias("service_date"),
         "passengers",
@@ -370,8 +371,11 @@ def route_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = (
         parsed_lines(spark, data_dir)
         .where(F.col("route").isNotNull())
+        .groupBy("route", "departure_station", "arrival_station")
+        .agg(_count().alias("lines"))
         .select(
             F.col("route").alias("Route"),
+            "lines",
             F.posexplode(F.array("departure_station", "arrival_station")).alias("end", "station"),
         )
     )
@@ -379,7 +383,7 @@ def route_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("end") == 0, F.col("station"))).alias("departure_stations"),
         F.count_distinct(F.when(F.col("end") == 1, F.col("station"))).alias("arrival_stations"),
         F.count_distinct("station").alias("stations"),
-        F.count(F.when(F.col("end") == 0, 1)).alias("lines"),
+        F.sum(F.when(F.col("end") == 0, F.col("lines"))).alias("lines"),
     )
 
 

@@ -7,32 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.operators import graph
+from tripwright.session import stable
 from tripwright.sources.tables import trip_records
 
 DEFAULT_HUB = "Station_1"
 
 
-def _stations(records: DataFrame) -> DataFrame:
-    return (
-        records.select(F.explode(F.array("DepartureStation", "ArrivalStation")).alias("id"))
-        .where(F.col("id").isNotNull())
-        .distinct()
-    )
+def _station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per pair of departure and arrival station, NULLs included: all
+    that the graph jobs need of the lines, read once."""
+    pairs = trip_records(spark, data_dir).groupBy("DepartureStation", "ArrivalStation")
+    return stable(pairs.agg(F.count(F.lit(1)).alias("lines")))
 
 
-def _legs(records: DataFrame) -> DataFrame:
-    """Distinct directed legs with the number of lines on each."""
-    return (
-        records.where(F.col("DepartureStation").isNotNull() & F.col("ArrivalStation").isNotNull())
-        .groupBy(F.col("DepartureStation").alias("src"), F.col("ArrivalStation").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+def _stations(pairs: DataFrame) -> DataFrame:
+    ends = pairs.select(F.explode(F.array("DepartureStation", "ArrivalStation")).alias("id"))
+    return ends.where(F.col("id").isNotNull()).distinct()
+
+
+def _legs(pairs: DataFrame) -> DataFrame:
+    """Directed legs with the number of lines on each."""
+    both = pairs.where(F.col("DepartureStation").isNotNull() & F.col("ArrivalStation").isNotNull())
+    return both.select(F.col("DepartureStation").alias("src"), F.col("ArrivalStation").alias("dst"), "lines")
 
 
 def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station with its component (smallest station text) and its size."""
-    records = trip_records(spark, data_dir)
-    labels = graph.connected_components(_stations(records), _legs(records))
+    pairs = _station_pairs(spark, data_dir)
+    labels = graph.connected_components(_stations(pairs), _legs(pairs))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("station"), F.col("label").alias("component"), "size"
@@ -42,9 +44,9 @@ def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_hops_from_hub(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """Fewest legs from the hub to each reachable station, and the number of
     lines arriving from stations one leg closer."""
-    records = trip_records(spark, data_dir)
-    legs = _legs(records)
-    hops = graph.bfs_hops(_stations(records), legs, hub)
+    pairs = _station_pairs(spark, data_dir)
+    legs = _legs(pairs)
+    hops = graph.bfs_hops(_stations(pairs), legs, hub)
     src_hops = hops.select(F.col("id").alias("src"), F.col("hops").alias("src_hops"))
     into = (
         legs.join(src_hops, "src")
