@@ -22,8 +22,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """One document of each group of near duplicates.
+
+    Shingles of five words keep texts that merely share much of their wording.
+    """
+    return without_near_duplicates(docs, width=5)
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

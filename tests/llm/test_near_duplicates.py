@@ -3,18 +3,19 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripwright.llm import near_duplicates as n
 
 
-def pair_set(text):
+def shingle_set(text, width):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return set(zip(w, w[1:])) or ({tuple(w)} if w else set())
+    return set(zip(*(w[i:] for i in range(width)))) or ({tuple(w)} if w else set())
 
 
-def brute_force(rows):
-    sets, root = [pair_set(r[1]) for r in rows], list(range(len(rows)))
+def brute_force(rows, width):
+    sets, root = [shingle_set(r[1], width) for r in rows], list(range(len(rows)))
 
     def find(i):
         while root[i] != i:
@@ -49,13 +50,14 @@ def corpus():
     return texts
 
 
-def test_groups_match_brute_force(documents, odd_texts):
+@pytest.mark.parametrize("width", [2, 5])
+def test_groups_match_brute_force(documents, odd_texts, width):
     rows = [(i, t, "en", "web", 0) for i, t in enumerate([*odd_texts, *corpus()])]
-    root, sets = brute_force(rows)
+    root, sets = brute_force(rows, width)
     smallest = {}
     for i, r in enumerate(root):
         smallest[r] = min(smallest.get(r, i), i)
-    _, groups = n.group_documents(documents(rows))
+    _, groups = n.group_documents(documents(rows), width)
     got = {r.doc_id: r for r in groups.collect()}
     assert len(got) == len(rows)
     for i, r in enumerate(root):

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tripwright.llm.near_duplicates import group_documents
 
 
 def test_stages_take_effect(spark, documents, tmp_path):
@@ -25,6 +26,16 @@ def test_stages_take_effect(spark, documents, tmp_path):
     assert result.filter("not intact").count() == 0
 
 
+def test_texts_that_are_only_alike_in_word_pairs_both_stay(spark, documents, tmp_path):
+    text = [f"w{i}" for i in range(200)]
+    edited = [f"new{i}" if i % 30 == 15 else w for i, w in enumerate(text)]
+    # 87% of the word pairs are common, but only 70% of the runs of five words.
+    docs = documents([" ".join(text), " ".join(edited), " ".join([*text, "end"])])
+    assert {r.component_id for r in group_documents(docs)[1].collect()} == {0}
+    kept = corpus_pipeline.unique_documents(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_empty_table(spark, documents, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

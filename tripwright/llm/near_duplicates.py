@@ -1,8 +1,9 @@
 """Groups near-duplicate documents by MinHash, banding and connected components.
 
-A document is the set of its pairs of neighbouring words. Two documents are
-linked when 80% or more of their joint pairs are common; the groups are the
-connected components of these links.
+A document is the set of its shingles, runs of neighbouring words. Two documents
+are linked when 80% or more of their joint shingles are common; the groups are the
+connected components of these links. Wider shingles link only closer copies, as a
+changed word changes every shingle that holds it.
 
 1. Each set is reduced to the minima of many universal hash functions. The
    minima, cut into bands, put similar sets into common buckets.
@@ -28,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.common import read_documents, stored
-from tripwright.llm.shingles import mixed, word_pair_sets
+from tripwright.llm.shingles import mixed, shingle_sets
 
-#: A link needs this share of common word pairs, in percent.
+#: A link needs this share of common shingles, in percent.
 SIMILAR = 80
 #: At 80% similarity a pair shares a bucket with probability 0.9995.
 BANDS, ROWS = 32, 7
@@ -46,26 +47,26 @@ def _functions() -> tuple[np.ndarray, np.ndarray]:
     return draws[0] * np.uint64(2) + np.uint64(1), draws[1]
 
 
-def _minima(pairs: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _minima(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(pairs), 1024):
-        least = np.minimum(least, (factors * pairs[i : i + 1024] + offsets).min(axis=1))
+    for i in range(0, len(shingles), 1024):
+        least = np.minimum(least, (factors * shingles[i : i + 1024] + offsets).min(axis=1))
     return least
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """For each row its set's size, identity, buckets and two bits of each minimum."""
     factors, offsets = _functions()
     places = np.arange(1, ROWS + 1, dtype=np.uint64)
     for batch in batches:
         sizes, ones, twos, buckets, signatures = [], [], [], [], []
-        for pairs in word_pair_sets(batch["text"]):
-            least = _minima(pairs, factors, offsets)
-            sizes.append(len(pairs))
-            ones.append(int(pairs.sum(dtype=np.uint64).view(np.int64)))
-            twos.append(int(mixed(pairs ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
+        for shingles in shingle_sets(batch["text"], width):
+            least = _minima(shingles, factors, offsets)
+            sizes.append(len(shingles))
+            ones.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
+            twos.append(int(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
             keys = mixed((mixed(least.reshape(BANDS, ROWS) + places)).sum(axis=1, dtype=np.uint64))
-            buckets.append(keys.view(np.int64) if len(pairs) else [])
+            buckets.append(keys.view(np.int64) if len(shingles) else [])
             bits = np.zeros((2, 256), bool)
             bits[:, : len(least)] = mixed(least) >> np.array([[0], [1]], np.uint64) & np.uint64(1)
             signatures.append(np.packbits(bits).view(np.int64))
@@ -75,10 +76,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i, pairs in enumerate(word_pair_sets(batch["text"])):
-            yield pa.RecordBatch.from_arrays([batch["row"].slice(i, 1), pa.array([pairs.view(np.int64)], pa.list_(pa.int64()))], names=["row", "pairs"])
+        for i, shingles in enumerate(shingle_sets(batch["text"], width)):
+            yield pa.RecordBatch.from_arrays([batch["row"].slice(i, 1), pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))], names=["row", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +89,8 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         changes = np.flatnonzero(np.diff(a)) + 1
         # Rows of one leader follow each other and are compared with its set together.
         for start, stop in zip([0, *changes], [*changes, len(a)]):
-            own = batch["leader_pairs"][start].values.to_numpy().view(np.uint64)
-            others = batch["pairs"].slice(start, stop - start)
+            own = batch["leader_shingles"][start].values.to_numpy().view(np.uint64)
+            others = batch["shingles"].slice(start, stop - start)
             values = others.flatten().to_numpy().view(np.uint64)
             found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
             sizes = others.value_lengths().to_numpy()
@@ -138,16 +139,17 @@ def _likely(held: DataFrame) -> DataFrame:
     return pairs.repartition(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").distinct()
 
 
-def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def group_documents(docs: DataFrame, width: int = 2) -> tuple[DataFrame, DataFrame]:
     """The documents with a number for each ``row``, and each row's size and group.
 
+    Documents are compared by shingles of ``width`` words.
     The second table has ``row``, ``doc_id``, ``n_shingles``, ``component_id``
     and ``keeper``, the row that stands for its group.
     """
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
     schema = "row long, doc_id long, n_shingles long, one long, two long, buckets array<long>, signature array<long>"
     text = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").alias("text"))
-    sketches = stored(text.mapInArrow(_sketch, schema), "sketches")
+    sketches = stored(text.mapInArrow(lambda batches: _sketch(batches, width), schema), "sketches")
     # The smallest id comes first, whatever the order of the rows.
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     nodes = stored(sketches.filter("n_shingles > 0").groupBy("one", "two").agg(F.min("row").alias("node"), first), "nodes")
@@ -159,11 +161,11 @@ def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     signatures = sketches.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "signature")
     unmet = shared.join(signatures, "node").withColumn("root", F.col("node"))
     compared = text.join(shared.select("node"), F.col("row") == F.col("node"), "left_semi").select("row", "text")
-    sets = stored(compared.mapInArrow(_sets, "row long, pairs array<long>"), "sets")
+    sets = stored(compared.mapInArrow(lambda batches: _sets(batches, width), "row long, shingles array<long>"), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         whole = pairs.join(sets.withColumnRenamed("row", "node"), "node")
-        leaders = sets.select(F.col("row").alias("leader"), F.col("pairs").alias("leader_pairs"))
+        leaders = sets.select(F.col("row").alias("leader"), F.col("shingles").alias("leader_shingles"))
         return stored(whole.join(leaders, "leader").mapInArrow(_similar, "node long, leader long"), "confirmed")
 
     # A node has the same place in the order of all its buckets, so that they choose the same leaders.
@@ -199,9 +201,9 @@ def group_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, width: int = 2) -> DataFrame:
     """One document of each group, with its columns unchanged."""
-    rows, groups = group_documents(docs)
+    rows, groups = group_documents(docs, width)
     return rows.join(groups.filter("row = keeper").select("row"), "row", "left_semi").select("doc.*")
 
 

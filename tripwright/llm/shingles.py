@@ -1,4 +1,4 @@
-"""Sets of hashed word pairs from Arrow string arrays, without a Python object per word."""
+"""Sets of hashed shingles, runs of neighbouring words, from Arrow string arrays, without a Python object per word."""
 
 from __future__ import annotations
 
@@ -47,11 +47,21 @@ def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes, np.searchsorted(starts, ends)
 
 
-def word_pair_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text the sorted distinct hashes of its pairs of neighbouring words.
+def _shingles(words: np.ndarray, width: int) -> np.ndarray:
+    if len(words) < 2:
+        return words
+    width = min(width, len(words))
+    runs = np.zeros(len(words) - width + 1, np.uint64)
+    for i in range(width):
+        runs = runs * BASE + words[i : i + len(runs)]
+    return np.unique(mixed(runs))
 
-    A-Z count as lower case. One word alone counts as one pair; NULL and blank
-    texts have none.
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct hashes of its runs of ``width`` neighbouring words.
+
+    A-Z count as lower case. A text of fewer words counts as one run; NULL and
+    blank texts have none.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -64,7 +74,6 @@ def word_pair_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         hashes, until = _word_hashes(part, offsets[first + 1 : last + 1] - offsets[first]) if len(part) else (np.zeros(0, np.uint64), np.zeros(last - first, int))
         start = 0
         for stop in until:
-            own = hashes[start:stop]
-            yield np.unique(mixed(own[:-1] * BASE + own[1:])) if len(own) > 1 else own
+            yield _shingles(hashes[start:stop], width)
             start = stop
         first = last
