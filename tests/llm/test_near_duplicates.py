@@ -64,6 +64,17 @@ def test_groups_match_brute_force(documents, odd_texts, width):
         assert (got[i].n_shingles, got[i].component_id) == (len(sets[i]), smallest[r])
 
 
+def test_pairs_at_the_bound_are_linked_where_their_minima_differ_much(documents):
+    texts = []
+    # By chance 52 to 54 of these pairs' 224 minima look different; 34 would be usual.
+    for k in (1328, 1993, 3992, 4409):
+        text = [f"w{k}x{i}" for i in range(91)]
+        edited = [f"new{i}" if i % 18 == 9 else w for i, w in enumerate(text)]
+        texts += [" ".join(text), " ".join(edited)]
+    _, groups = n.group_documents(documents(texts))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_one_row_of_each_group_stays_also_where_ids_repeat(documents):
     text = "one two three four five six seven eight nine ten"
     rows = [(4, text, "en", "web", 1)] * 3 + [(None, text.upper(), None, None, None), (4, "other words", None, None, 0), (None, None, None, None, None), (None, "", None, None, None)]

@@ -35,8 +35,8 @@ from tripwright.llm.shingles import mixed, shingle_sets
 SIMILAR = 80
 #: At 80% similarity a pair shares a bucket with probability 0.9995.
 BANDS, ROWS = 32, 7
-#: At 80% similarity more minima than this differ in their two bits for 1 in 1500 pairs.
-UNLIKE = 51
+#: At 80% similarity more minima than this differ in their two bits for 2 pairs in a million.
+UNLIKE = 60
 #: A bucket compares so many times more leaders in each round as in the one before.
 MORE_LEADERS = 16
 PLACES = 1 << 31
