@@ -60,11 +60,15 @@ def test_blocks_do_not_change_counts(texts, monkeypatch):
     texts = [(t, lang or "und") for t, lang in texts if t is not None]
     batch = pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*texts)], names=["text", "lang"])
 
+    everything = collocations.Common(np.full(collocations.BITS // 64, ~np.uint64(0)), np.array([collocations._phrase_hash("en", b"the")], np.uint64))
+
     def counts():
         found = Counter()
-        for stripes in [*collocations._stripes(range(1, 2))([batch]), *collocations._stripes(range(2, 6), np.full(collocations.BITS // 64, ~np.uint64(0)))([batch])]:
-            for row in stripes.to_pylist():
-                found[row["lang"], row["prefix"], row["next"]] += row["n"]
+        for lengths, common in ((range(1, 2), None), (range(2, 6), everything)):
+            for stripes in collocations._stripes(lengths, common)([batch]):
+                for row in stripes.to_pylist():
+                    for word, n in zip(row["next"].split(" "), row["n"], strict=True):
+                        found[row["lang"], row["prefix"], row["cut"], word] += n
         return found
 
     whole = counts()
