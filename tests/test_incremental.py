@@ -1,5 +1,6 @@
 """State and failure cases of the incremental job on a test-built landing zone."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def _zone(spark, **kw):
     return fx.write_zone(spark, tempfile.mkdtemp(prefix="tw-zone-"), **kw)
 
 
+def _written(spark, out, table):
+    """The rows of a written table with the output that holds each."""
+    rows = spark.read.option("header", True).option("recursiveFileLookup", True).csv(f"{out}/processed/{table}")
+    return rows.withColumn("batch", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+
+
 def _taken(report):
     return [r.source_file for r in report.orderBy("source_file").collect()]
 
@@ -50,7 +57,7 @@ def test_stop_between_writes_is_redone_without_duplicates(spark):
     outputs.write_batch_tables(first, out)
     report = incremental.process_pending_batches(spark, data, out)
     assert _taken(report)[0] == fx.batch_path("1995_01")
-    written = spark.read.option("header", True).csv(f"{out}/processed/transport")
+    written = _written(spark, out, "transport")
     assert written.where(F.col("batch") == "TransportDataOf_1995_01_processed.csv").count() == 5
 
 
@@ -80,7 +87,7 @@ def test_reprocess_replaces_only_listed_batches(spark):
     incremental.process_backlog(spark, data, out)
     report = incremental.reprocess_batches(spark, data, [fx.batch_path("1995_03"), "raw/notes.txt"], out)
     assert _taken(report) == [fx.batch_path("1995_03")]
-    routes = spark.read.option("header", True).csv(f"{out}/processed/routes")
+    routes = _written(spark, out, "routes")
     # Route_1, "Route_1 " (trailing space), Route_2 and the NULL route.
     assert routes.groupBy("batch").count().where("count != 4").count() == 0
 
@@ -106,7 +113,7 @@ def test_batch_that_became_empty_keeps_no_old_rows(spark):
     report = incremental.reprocess(spark, emptied, landing_files(spark, data), paths, out)
     assert [r.lines for r in report.collect()] == [0]
     for table in ("transport", "peakhours", "routes"):
-        left = spark.read.option("header", True).csv(f"{out}/processed/{table}")
+        left = _written(spark, out, table)
         assert left.select(F.substring(F.regexp_extract("batch", "[0-9_]+", 0), 2, 7)).distinct().count() == 4
 
 
@@ -119,6 +126,21 @@ def test_written_outputs_mark_their_batches_done(spark):
     assert landing.pending(landing.trip_batches(landing_files(spark, data)), listed).isEmpty()
 
 
+def test_partial_output_of_another_tool_is_replaced(spark):
+    """A single file at an output's path gives way, and is kept aside."""
+    data = _zone(spark)
+    out = tempfile.mkdtemp(prefix="tw-out-")
+    path = f"{out}/{fx.outputs_of('1995_01')[0]}"
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w") as f:
+        f.write("source_file,line_no\nmade up,1\n")
+    report = incremental.process_pending_batches(spark, data, out).collect()
+    assert all(os.path.isdir(f"{out}/{r[c]}") for r in report for c in landing.OUTPUT_COLUMNS)
+    assert _written(spark, out, "transport").where("source_file = 'made up'").isEmpty()
+    kept = [os.path.join(d, f) for d, _, files in os.walk(f"{out}/_replaced") for f in files]
+    assert [open(f).read().count("made up") for f in kept if not f.endswith(".crc")] == [1]
+
+
 def test_archived_files_are_left_out(spark):
     data = _zone(spark)
     root = tempfile.mkdtemp(prefix="tw-out-")

@@ -14,9 +14,12 @@ from tripwright.plans import landing as ld
 from tripwright.plans import models as ml
 from tripwright.plans import network as nw
 from tripwright.plans import network_graph as gr
+from tripwright.plans import operations as op
 from tripwright.plans import retention as rt
 from tripwright.plans import synthetic as sy
 from tripwright.plans import quality as qa
+from tripwright.plans import uploads as up
+from tripwright.streaming import uploads as su
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -100,4 +103,11 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "long_delay_risk_model": (ml.long_delay_risk_model, None),
     "hourly_load_forecast_backtest": (ml.hourly_load_forecast_backtest, None),
     "long_delay_risk_backtest": (ml.long_delay_risk_backtest, None),
+    "run_upload_folder": (up.run_upload_folder, None),
+    "stream_csv_uploads": (su.stream_csv_uploads, None),
+    "curate_trips": (op.curate_trips, op.CURATE_TRIPS_SQL),
+    "vehicles_in_service": (op.vehicles_in_service, op.VEHICLES_IN_SERVICE_SQL),
+    "earliest_arrivals": (op.earliest_arrivals, op.EARLIEST_ARRIVALS_SQL),
+    "transfer_waits": (op.transfer_waits, op.TRANSFER_WAITS_SQL),
+    "minimum_fleet": (op.minimum_fleet, op.MINIMUM_FLEET_SQL),
 }

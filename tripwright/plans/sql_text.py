@@ -91,3 +91,43 @@ def output_list(feed: str, stem: str) -> str:
         f"'processed/peakhours/' || {feed} || '/peakhour' || {stem} || '_processed.csv', "
         f"'processed/routes/' || {feed} || '/routes' || {stem} || '_processed.csv']"
     )
+
+
+def base_name(path: str) -> str:
+    return f"regexp_extract({path}, '[^/]*$')"
+
+
+def _cell(c: str) -> str:
+    return f"NULLIF(trim({c}, ' ' || chr(9) || chr(10) || chr(13)), '') AS {c}"
+
+
+def _whole(c: str) -> str:
+    return rf"TRY_CAST(NULLIF(regexp_extract({c}, '^(-?[0-9]+)(\.0)?$', 1), '') AS INTEGER)"
+
+
+def _moment(minutes: str) -> str:
+    return f"to_timestamp(epoch(service_date) + {minutes} * 60)"
+
+
+# The clean trips: repaired cells, one trip for equal lines of a file, nothing needed missing.
+CURATED_TRIPS = f"""trimmed AS (
+  SELECT source_file, line_no, {", ".join(_cell(c) for c in (
+      "Date", "TransportType", "Route", "DepartureTime", "ArrivalTime",
+      "Passengers", "DepartureStation", "ArrivalStation", "Delay"))}
+  FROM trip_records
+), repaired AS (
+  SELECT source_file, line_no,
+    CASE WHEN regexp_full_match(Date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}')
+      THEN TRY_CAST(replace(Date, '/', '-') AS DATE) END AS service_date,
+    CASE lower(TransportType) WHEN 'bus' THEN 'Bus' WHEN 'train' THEN 'Train' WHEN 'tram' THEN 'Tram'
+      WHEN 'metro' THEN 'Metro' ELSE TransportType END AS transport_type,
+    CASE WHEN regexp_full_match(Route, '(?i)route_[0-9]+') THEN 'Route_' || substr(Route, 7) ELSE Route END AS route,
+    {clock_minutes('DepartureTime')} AS departs, {clock_minutes('ArrivalTime')} AS arrives,
+    CASE WHEN {_whole('Passengers')} >= 0 THEN {_whole('Passengers')} END AS passengers,
+    DepartureStation AS departure_station, ArrivalStation AS arrival_station, {_whole('Delay')} AS delay
+  FROM trimmed
+), single AS (SELECT * EXCLUDE line_no, min(line_no) AS line_no FROM repaired GROUP BY ALL),
+curated AS (
+  SELECT *, {_moment('departs')} AS departure_at, {_moment('arrives')} AS arrival_at FROM single
+  WHERE route IS NOT NULL AND service_date IS NOT NULL AND departs IS NOT NULL AND arrives IS NOT NULL
+)"""

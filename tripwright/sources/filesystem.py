@@ -1,9 +1,19 @@
-"""File-system steps on the cluster's Hadoop-compatible storage."""
+"""File-system steps on the cluster's Hadoop-compatible storage.
+
+Data is written and read by Spark's tasks. Only names pass through here.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+#: Renames under way at once.
+RENAMES = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -11,6 +21,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, place = _fs(spark, target)
+    fs.mkdirs(place.getParent())
+    if fs.exists(place) or not fs.rename(_fs(spark, source)[1], place):
+        raise FileExistsError(f"cannot publish {target}")
+
+
 def publish_partition_files(
     spark: SparkSession, staging: str, target_dir: str, partition: str, name_pattern: str
 ) -> list[str]:
@@ -24,15 +41,52 @@ def publish_partition_files(
     """
     fs, root = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
-    target_root = jvm.org.apache.hadoop.fs.Path(target_dir)
-    fs.mkdirs(target_root)
     published = []
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/{partition}=*/part-*")) or []:
         part = status.getPath()
-        value = part.getParent().getName().split("=", 1)[1]
-        target = jvm.org.apache.hadoop.fs.Path(target_root, name_pattern.format(value))
-        if fs.exists(target) or not fs.rename(part, target):
-            raise FileExistsError(f"cannot publish {target.toString()}")
-        published.append(target.toString())
+        value = unquote(part.getParent().getName().split("=", 1)[1])
+        target = f"{target_dir}/{name_pattern.format(value)}"
+        _rename(spark, part.toString(), target)
+        published.append(target)
     fs.delete(root, True)
     return published
+
+
+def publish_batches(spark: SparkSession, staging: str, target_dir: str, aside: str) -> None:
+    """Gives each staged batch the path that reports name, ``target_dir/<feed>/<batch>``.
+
+    ``staging`` must be a folder this run has just written, partitioned by feed
+    and batch. A batch is a folder of part files and moves as a whole. What an
+    earlier run left at its path, a folder or a single file, is kept under
+    ``aside``. The emptied staging folder is removed.
+    """
+    fs, root = _fs(spark, staging)
+    moves = []
+    for feed in fs.listStatus(root) if fs.exists(root) else []:
+        if feed.isDirectory():
+            feed_name = unquote(feed.getPath().getName().split("=", 1)[1])
+            for batch in fs.listStatus(feed.getPath()):
+                names = [n for n in (feed_name, unquote(batch.getPath().getName().split("=", 1)[1])) if n != NO_VALUE]
+                moves.append((batch.getPath().toString(), "/".join(names)))
+
+    def move(source: str, name: str) -> None:
+        target = f"{target_dir}/{name}"
+        if fs.exists(_fs(spark, target)[1]):
+            _rename(spark, target, f"{aside}/{name}")
+        _rename(spark, source, target)
+
+    with ThreadPoolExecutor(RENAMES) as pool:
+        list(pool.map(move, *zip(*moves)) if moves else [])
+    fs.delete(root, True)
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    fs, place = _fs(spark, path)
+    fs.setTimes(place, milliseconds, -1)
+
+
+def remove_own_file(spark: SparkSession, path: str) -> None:
+    """Removes a file that the calling run has made itself."""
+    fs, place = _fs(spark, path)
+    if not fs.delete(place, False):
+        raise FileNotFoundError(path)

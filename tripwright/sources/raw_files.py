@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tripwright.functions import naming
 from tripwright.sources.tables import LISTING_SCHEMA, RAW_TEXT_COLUMNS
 
-RAW_CSV_TEXT_SCHEMA = ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS)
-
 
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -68,55 +66,72 @@ def list_outputs(spark: SparkSession, output_root: str) -> DataFrame:
     hzone = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone)
     if not hzone.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hzone):
         return spark.createDataFrame([], LISTING_SCHEMA)
-    part = lambda i: _decoded(F.regexp_extract("path", "^([^/]+/[^/]+)/feed=([^/]+)/batch=([^/]+)/", i))
-    files = list_zone(spark, zone).select(part(1).alias("table"), part(2).alias("feed"), part(3).alias("name"), "size_bytes", "modified_at")
+    # An output of one file is listed as it is, one of part files under its folder.
+    output = F.regexp_extract("path", r"^(.*?_processed\.csv)(/[^/]*)?$", 1)
+    files = list_zone(spark, zone).withColumn("path", output).where("path != ''")
     return (
-        files.where("name != ''")
-        .groupBy(F.concat_ws("/", "table", "feed", "name").alias("path"), "name")
+        files.groupBy("path")
         .agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
+        .select("path", naming.base_name("path").alias("name"), "size_bytes", "modified_at")
     )
 
 
-def read_trip_lines(spark: SparkSession, zone_root: str, sep: str = ",") -> DataFrame:
-    """Raw trip lines of every '*.csv' file under ``zone_root`` as text cells.
+def text_lines(spark: SparkSession, zone_root: str) -> DataFrame:
+    """All lines of the '*.csv' files under ``zone_root``, blank ones included, with their file and scan block."""
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
+    return reader.text(_qualified(spark, zone_root)).select("value", *line_origin())
+
+
+def line_origin() -> list[Column]:
+    return [_decoded(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.file_block_start").alias("block")]
+
+
+def _fields(line: Column, sep: str) -> Column:
+    """The fields of a CSV line as written; a separator inside quotes belongs to its field."""
+    plain = "\\Q" + sep + "\\E"
+    return F.when(line.contains('"'), F.split(line, plain + '(?=(?:[^"]*"[^"]*")*[^"]*$)')).otherwise(F.split(line, plain))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inner).when(field != "", field)
+
 
-    Columns bind by header name (a file whose header does not match fails the
-    read rather than shifting columns). ``line_no`` is the physical data line
-    (the header is line 1): rows keep their order within a scan block, so a
-    line's number is its position in its block plus the rows of the file's
-    earlier blocks, found from per-block counts, never by sorting a file.
+def trip_cells(lines: DataFrame, parent: str, sep: str = ",") -> DataFrame:
+    """The trips on ``lines`` (value, file, block) as text cells.
+
+    Each file's first line that isn't blank is its header, and the columns bind by
+    its names, in whatever order; further columns are left out, missing ones are
+    NULL, as are empty fields. ``line_no`` is the line's number in the file: rows
+    keep their order within a scan block, so it is the place in the block plus the
+    lines of the file's earlier blocks, found from counts, never by sorting a file.
     """
-    root = _qualified(spark, zone_root)
-    parent = root.rsplit("/", 1)[0]
-    lines = (
-        spark.read.schema(RAW_CSV_TEXT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("sep", sep)
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", True)
-        .csv(root)
-        .select(
-            *RAW_TEXT_COLUMNS,
-            _decoded(F.col("_metadata.file_path")).alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("seq"),
-        )
-    )
-    blocks = lines.groupBy("file", "block").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "file", "block", "first_seq", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
-    )
-    numbered = lines.join(offsets, ["file", "block"])
-    return numbered.select(
+    lines = lines.select(F.rtrim("value", F.lit("\r")).alias("value"), "file", "block", F.monotonically_increasing_id().alias("seq"))
+    filled = F.trim("value", F.lit(" \t")) != ""
+    head = F.min(F.when(filled, F.struct("seq", "value"))).alias("head")
+    blocks = lines.groupBy("file", "block").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"), head)
+    of_file = Window.partitionBy("file").orderBy("block")
+    header = F.first("head", ignorenulls=True).over(of_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    before = F.sum("n").over(of_file.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("file", "block", "first_seq", F.coalesce(before, F.lit(0)).alias("before"), header.alias("head"))
+    names = F.transform(_fields(F.ltrim("head.value", F.lit("\ufeff")), sep), lambda name: F.trim(_unquoted(name)))
+    blocks = blocks.withColumn("names", names).select(
+        "file", "block", "first_seq", "before", F.col("head.seq").alias("head_seq"),
+        *(F.array_position("names", c).cast("int").alias(f"at_{c}") for c in RAW_TEXT_COLUMNS),
+    )
+    rows = lines.where(filled).join(blocks, ["file", "block"]).where("seq != head_seq").withColumn("fields", _fields(F.col("value"), sep))
+    return rows.select(
         F.substring(F.col("file"), len(parent) + 2, 1 << 30).alias("source_file"),
-        (F.col("before") + (F.col("seq") - F.col("first_seq")) + 2).cast("int").alias("line_no"),
-        *RAW_TEXT_COLUMNS,
+        (F.col("before") + (F.col("seq") - F.col("first_seq")) + 1).cast("int").alias("line_no"),
+        *(_unquoted(F.get("fields", F.col(f"at_{c}") - 1)).alias(c) for c in RAW_TEXT_COLUMNS),
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Reads raw trip CSV files binding columns by header name and inferring
-    types, as the legacy monthly job read each file."""
-    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
+def read_trip_lines(spark: SparkSession, zone_root: str, sep: str = ",") -> DataFrame:
+    """Raw trip lines of every '*.csv' file under ``zone_root`` as text cells; see :func:`trip_cells`."""
+    return trip_cells(text_lines(spark, zone_root), zone_parent(spark, zone_root), sep)
+
+
+def zone_parent(spark: SparkSession, zone_root: str) -> str:
+    """The folder that paths in the zone are relative to."""
+    return _qualified(spark, zone_root).rsplit("/", 1)[0]
