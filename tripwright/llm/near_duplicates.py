@@ -10,9 +10,12 @@ changed word changes every shingle that holds it.
 2. Documents with equal sets become one node, so copies cost nothing further.
 3. Each bucket compares its nodes with one leader. Two bits of each minimum
    first estimate the similarity, then the full sets confirm it.
-4. Alternating large-star and small-star steps find the components. While
-   buckets still hold nodes of several components, they try new leaders, until
-   every two nodes of a bucket are compared or known to be in one component.
+4. Alternating large-star and small-star steps find the components.
+5. Buckets that still hold nodes of several components may be crowded by a common
+   passage. Their nodes are dealt anew by their rare shingles: with all shingles in
+   one order from rare to common, two similar sets share one among the rarest fifth
+   of each. These buckets try new leaders, until every two nodes of one are compared
+   or known to be in one component.
 
 Texts without words have empty sets and stand alone. Every row is a document
 of its own, also where ids repeat or are NULL. A group is named after its
@@ -40,6 +43,8 @@ UNLIKE = 60
 #: A bucket compares so many times more leaders in each round as in the one before.
 MORE_LEADERS = 16
 PLACES = 1 << 31
+#: Shingles are told rare from common by counters of which each counts many of them.
+COUNTERS = 1 << 20
 
 
 def _functions() -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +87,44 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([batch["row"].slice(i, 1), pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))], names=["row", "shingles"])
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (mixed(shingles) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_counter(batch["shingles"].flatten().to_numpy().view(np.uint64)), minlength=COUNTERS)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["counter", "n"])
+
+
+def rare_shingles(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """Those shingles of a set of which a similar set must hold one among its own,
+    rarest first, and how many of them are enough for the smaller of the two sets."""
+    n = len(shingles)
+    rarest = shingles[np.lexsort((shingles, counts[_counter(shingles)]))]
+    return rarest[: n - -(-SIMILAR * n // 100) + 1], n - -(-2 * SIMILAR * n // (100 + SIMILAR)) + 1
+
+
+def _rare_buckets(sets: DataFrame) -> DataFrame:
+    """Buckets of the sets (row, shingles) that share a rare shingle: node, band and bucket."""
+    found = sets.mapInArrow(_shingle_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, own in zip(batch["row"].to_pylist(), batch["shingles"]):
+                rare, enough = rare_shingles(own.values.to_numpy().view(np.uint64), counts)
+                columns = [np.full(len(rare), row), rare.view(np.int64), np.arange(len(rare)) < enough]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "bucket", "first"])
+
+    spread = stored(sets.mapInArrow(keys, "node long, bucket long, first boolean"), "rare")
+    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_or("first").alias("any")).filter("n > 1 and any")
+    return spread.join(shared.select("bucket"), "bucket", "left_semi").select("node", F.lit(0).alias("band"), "bucket")
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the rows whose full sets are similar enough."""
     for batch in batches:
@@ -170,7 +213,7 @@ def group_documents(docs: DataFrame, width: int = 2) -> tuple[DataFrame, DataFra
 
     # A node has the same place in the order of all its buckets, so that they choose the same leaders.
     place = F.pmod(F.xxhash64("node"), F.lit(PLACES))
-    roots, more = None, 0
+    roots, more, rare = None, 0, False
     while True:
         counts = F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
         split = unmet.groupBy("band", "bucket").agg(*counts).filter("low != high").drop("low", "high")
@@ -183,7 +226,15 @@ def group_documents(docs: DataFrame, width: int = 2) -> tuple[DataFrame, DataFra
             roots = components(found if roots is None else found.unionByName(roots.withColumnRenamed("root", "leader")))
         # A leader has met all others of its bucket, so it needs no further round.
         unmet = held.filter("not leads").drop("leads", "root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        more = max(1, more) * MORE_LEADERS
+        if rare:
+            more = max(1, more) * MORE_LEADERS
+        else:
+            rare = True
+            ends = F.min("root").alias("low"), F.max("root").alias("high")
+            open_buckets = unmet.groupBy("band", "bucket").agg(*ends).filter("low != high").select("band", "bucket")
+            left = unmet.join(open_buckets, ["band", "bucket"], "left_semi").select(F.col("node").alias("row")).distinct()
+            dealt = _rare_buckets(stored(sets.join(left, "row", "left_semi"), "unmet-sets")).join(signatures, "node")
+            unmet = stored(dealt.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rare-buckets")
 
     if roots is None:
         roots = nodes.select("node", F.col("node").alias("root"))

@@ -98,19 +98,22 @@ def stem_ratios(counts: list[tuple[str, int, int]]) -> dict[str, tuple[float, fl
     return ratios
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fits the model to texts with a ``toxic`` label of 0 or 1.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Fits the model to the texts of ``docs`` whose id has a ``toxic`` label of 0 or 1.
 
-    A bounded sample of each class is used. The curve is fitted on evidence
-    that each part of the sample gets from models of the other parts.
+    About ``sample_rows`` ids of each class are drawn from the labels, and only their
+    texts are fetched. The curve is fitted on evidence that each part of the sample
+    gets from models of the other parts.
     """
-    labelled = labelled.filter("toxic in (0, 1) and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = {r.toxic: min(1.0, sample_rows / r["count"]) for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    share = {r.toxic: min(1.0, sample_rows / r["count"]) for r in labels.groupBy("toxic").count().collect()}
     if len(share) < 2:
         return ToxicityModel({"": (0.0, 0.0)}, 1.0, -3.0)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    drawn = labels.filter(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     part = F.pmod(F.xxhash64("text", F.lit("part")), F.lit(PARTS)).alias("part")
-    sample = labelled.filter(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).select("toxic", "text", part)
+    # The sample bounds the ids that are broadcast.
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").filter("text is not null").select("toxic", "text", part)
     sample = stored(sample, "labelled")
     spelt = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
     seen = lambda k, label: F.count_if((F.col("part") == k) & (F.col("toxic") == label))
@@ -164,5 +167,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").filter(~held_out)
-    scored = with_evidence(docs, "doc_id", fit_toxicity(docs.join(labels, "doc_id")))
+    scored = with_evidence(docs, "doc_id", fit_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
