@@ -37,7 +37,7 @@ MIN_COUNT = 100
 REPORTED = 2000
 NO_LANGUAGE = "und"
 #: Bytes of text whose stripes a task fills at a time.
-BLOCK = 1 << 22
+BLOCK = 1 << 23
 #: Bits of the table of common phrases.
 BITS = 1 << 26
 #: A prefix that starts one in so many phrases has its stripe cut into so many parts.
