@@ -110,4 +110,6 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "earliest_arrivals": (op.earliest_arrivals, op.EARLIEST_ARRIVALS_SQL),
     "transfer_waits": (op.transfer_waits, op.TRANSFER_WAITS_SQL),
     "minimum_fleet": (op.minimum_fleet, op.MINIMUM_FLEET_SQL),
+    "feed_month_status": (ld.feed_month_status, ld.FEED_MONTH_STATUS_SQL),
+    "route_punctuality_trend": (nw.route_punctuality_trend, nw.ROUTE_PUNCTUALITY_TREND_SQL),
 }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.metrics import mean_of
 from tripwright.functions.parsing import (
+    DELAY_CATEGORIES,
     LONG_DELAY_BOUND,
     delay_category,
     format_clock,
@@ -407,6 +408,22 @@ def _mean_sql(c: str) -> str:
     return q.mean(f"sum({c})", f"count({c})")
 
 
+def route_punctuality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and service month, the share of trips in each delay category and its
+    change from the calendar month before."""
+    months = _route_months(spark, data_dir).where("delay is not null").withColumn("category", delay_category("delay"))
+    counts = [F.count_if(F.col("category") == c).alias(c) for c in DELAY_CATEGORIES]
+    months = months.groupBy("Route", "month_key").agg(*counts).withColumn("total", sum(F.col(c) for c in DELAY_CATEGORIES))
+    order = Window.partitionBy("Route").orderBy("month_key")
+    follows = month_key_index("month_key") == month_key_index(F.lag("month_key").over(order)) + 1
+    share = {c: F.col(c) / F.col("total") for c in DELAY_CATEGORIES}
+    rows = [
+        F.struct(F.lit(c).alias("DelayCategory"), F.col(c).alias("lines"), share[c].alias("share"), F.when(follows, share[c] - F.lag(share[c]).over(order)).alias("change"))
+        for c in DELAY_CATEGORIES
+    ]
+    return months.select("Route", "month_key", F.array(*rows).alias("rows")).select("Route", "month_key", F.inline("rows"))
+
+
 ROUTE_STATS_OVERALL_SQL = f"""{_P}
 SELECT Route, {q.rounded_mean('sum(pax)', 'count(pax)')} AS AvgPassengers,
   {q.rounded_mean('sum(dly)', 'count(dly)')} AS AvgDelay, count(*) AS Trips
@@ -552,3 +569,18 @@ TRANSPORT_TYPE_SHARE_BY_MONTH_SQL = f"""{_P},
 c AS (SELECT {_MK} AS month_key, TransportType, count(*) AS lines FROM parsed
       WHERE service_date IS NOT NULL GROUP BY ALL)
 SELECT month_key, TransportType, lines, lines / sum(lines) OVER (PARTITION BY month_key) AS share FROM c"""
+
+ROUTE_PUNCTUALITY_TREND_SQL = f"""WITH {q.PARSED_TRIPS},
+l AS (
+  SELECT Route, strftime(service_date, '%Y_%m') AS month_key, {q.delay_category('dly', True)} AS DelayCategory,
+    year(service_date) * 12 + month(service_date) AS i
+  FROM parsed WHERE Route IS NOT NULL AND service_date IS NOT NULL AND dly IS NOT NULL
+), m AS (SELECT Route, month_key, i, count(*) AS total FROM l GROUP BY ALL),
+c AS (SELECT unnest(['On Time', 'Short Delay', 'Medium Delay', 'Long Delay']) AS DelayCategory),
+s AS (
+  SELECT m.Route, m.month_key, m.i, c.DelayCategory, count(l.Route) AS lines, count(l.Route) / m.total AS share
+  FROM m CROSS JOIN c LEFT JOIN l ON l.Route = m.Route AND l.i = m.i AND l.DelayCategory = c.DelayCategory
+  GROUP BY m.Route, m.month_key, m.i, c.DelayCategory, m.total
+)
+SELECT s.Route, s.month_key, s.DelayCategory, s.lines, s.share, s.share - p.share AS change
+FROM s LEFT JOIN s p ON p.Route = s.Route AND p.i = s.i - 1 AND p.DelayCategory = s.DelayCategory"""
