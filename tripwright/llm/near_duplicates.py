@@ -12,10 +12,12 @@ changed word changes every shingle that holds it.
    first estimate the similarity, then the full sets confirm it.
 4. Alternating large-star and small-star steps find the components.
 5. Buckets that still hold nodes of several components may be crowded by a common
-   passage. Their nodes are dealt anew by their rare shingles: with all shingles in
-   one order from rare to common, two similar sets share one among the rarest fifth
-   of each. These buckets try new leaders, until every two nodes of one are compared
-   or known to be in one component.
+   passage. Their nodes are dealt anew by their rare shingles. With all shingles in
+   one order from rare to common, everything that two sets have in common comes after
+   their rarest common shingle, so a pair meets only at shingles after which both
+   sets still hold enough. For the smaller set these are its rarest ninth. Such
+   buckets try new leaders, until every two nodes that can meet are compared or
+   known to be in one component.
 
 Texts without words have empty sets and stand alone. Every row is a document
 of its own, also where ids repeat or are NULL. A group is named after its
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.common import read_documents, stored
@@ -99,16 +101,21 @@ def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["counter", "n"])
 
 
-def rare_shingles(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """Those shingles of a set of which a similar set must hold one among its own,
-    rarest first, and how many of them are enough for the smaller of the two sets."""
+def rare_shingles(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Those shingles of a set, rarest first, of which a similar set must hold one among its own."""
     n = len(shingles)
     rarest = shingles[np.lexsort((shingles, counts[_counter(shingles)]))]
-    return rarest[: n - -(-SIMILAR * n // 100) + 1], n - -(-2 * SIMILAR * n // (100 + SIMILAR)) + 1
+    return rarest[: n - -(-SIMILAR * n // 100) + 1]
+
+
+def _smaller() -> Column:
+    """Whether a node can be the smaller one of a similar pair that first meets in this bucket."""
+    return (100 + SIMILAR) * F.col("rest") >= 2 * SIMILAR * F.col("size")
 
 
 def _rare_buckets(sets: DataFrame) -> DataFrame:
-    """Buckets of the sets (row, shingles) that share a rare shingle: node, band and bucket."""
+    """Buckets of the sets (row, shingles) that share a rare shingle: node, band, bucket
+    and ``rest``, how many shingles of the node come from this one on."""
     found = sets.mapInArrow(_shingle_counts, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
     counts[found["counter"].to_numpy()] = found["n"].to_numpy()
@@ -116,13 +123,13 @@ def _rare_buckets(sets: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, own in zip(batch["row"].to_pylist(), batch["shingles"]):
-                rare, enough = rare_shingles(own.values.to_numpy().view(np.uint64), counts)
-                columns = [np.full(len(rare), row), rare.view(np.int64), np.arange(len(rare)) < enough]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "bucket", "first"])
+                rare = rare_shingles(own.values.to_numpy().view(np.uint64), counts)
+                columns = [np.full(len(rare), row), rare.view(np.int64), len(own) - np.arange(len(rare)), np.full(len(rare), len(own))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "bucket", "rest", "size"])
 
-    spread = stored(sets.mapInArrow(keys, "node long, bucket long, first boolean"), "rare")
-    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_or("first").alias("any")).filter("n > 1 and any")
-    return spread.join(shared.select("bucket"), "bucket", "left_semi").select("node", F.lit(0).alias("band"), "bucket")
+    spread = stored(sets.mapInArrow(keys, "node long, bucket long, rest long, size long"), "rare")
+    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_or(_smaller()).alias("any")).filter("n > 1 and any")
+    return spread.join(shared.select("bucket"), "bucket", "left_semi").select("node", F.lit(0).alias("band"), "bucket", "rest")
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,13 +178,13 @@ def components(links: DataFrame) -> DataFrame:
 
 def _likely(held: DataFrame) -> DataFrame:
     """Pairs of a bucket's nodes and leaders that may be similar and are not yet in one component."""
-    led = held.filter("leads").select("band", "bucket", *(F.col(c).alias(f"leader_{c}") for c in ("node", "root", "size", "signature")))
-    low, high = F.least("size", "leader_size"), F.greatest("size", "leader_size")
+    led = held.filter("leads").select("band", "bucket", *(F.col(c).alias(f"leader_{c}") for c in ("node", "root", "size", "rest", "signature")))
+    enough = (100 + SIMILAR) * F.least("rest", "leader_rest") >= SIMILAR * (F.col("size") + F.col("leader_size"))
     differ = [F.get("signature", F.lit(i)).bitwiseXOR(F.get("leader_signature", F.lit(i))) for i in range(8)]
     unlike = sum(F.bit_count(differ[i].bitwiseOR(differ[i + 4])) for i in range(4))
     # Two leaders meet once.
     pairs = held.join(led, ["band", "bucket"]).filter("root != leader_root and (not leads or node > leader_node)")
-    pairs = pairs.filter((100 * low >= SIMILAR * high) & (unlike <= UNLIKE)).select("node", F.col("leader_node").alias("leader"))
+    pairs = pairs.filter(enough & (unlike <= UNLIKE)).select("node", F.col("leader_node").alias("leader"))
     # A pair is small but its sets are not: a fixed number keeps adaptive execution from merging the tasks.
     return pairs.repartition(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").distinct()
 
@@ -202,7 +209,7 @@ def group_documents(docs: DataFrame, width: int = 2) -> tuple[DataFrame, DataFra
     crowded = spread.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     shared = stored(spread.join(crowded, ["band", "bucket"], "left_semi"), "buckets")
     signatures = sketches.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "signature")
-    unmet = shared.join(signatures, "node").withColumn("root", F.col("node"))
+    unmet = shared.join(signatures, "node").withColumns({"rest": F.col("size"), "root": F.col("node")})
     compared = text.join(shared.select("node"), F.col("row") == F.col("node"), "left_semi").select("row", "text")
     sets = stored(compared.mapInArrow(lambda batches: _sets(batches, width), "row long, shingles array<long>"), "sets")
 
@@ -215,9 +222,10 @@ def group_documents(docs: DataFrame, width: int = 2) -> tuple[DataFrame, DataFra
     place = F.pmod(F.xxhash64("node"), F.lit(PLACES))
     roots, more, rare = None, 0, False
     while True:
-        counts = F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
-        split = unmet.groupBy("band", "bucket").agg(*counts).filter("low != high").drop("low", "high")
-        leads = (place == F.col("first")) | (place * F.col("n") < F.lit(more * PLACES))
+        # Each pair has a smaller node, so only nodes that can be one need to lead.
+        counts = F.count_if(_smaller()).alias("n"), F.min(F.when(_smaller(), place)).alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
+        split = unmet.groupBy("band", "bucket").agg(*counts).filter("low != high and n > 0").drop("low", "high")
+        leads = _smaller() & ((place == F.col("first")) | (place * F.col("n") < F.lit(more * PLACES)))
         held = stored(unmet.join(split, ["band", "bucket"]).withColumn("leads", leads).drop("n", "first"), "held")
         if held.isEmpty():
             break
