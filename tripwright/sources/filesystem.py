@@ -85,6 +85,12 @@ def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
     fs.setTimes(place, milliseconds, -1)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling run has made itself, if it was written at all."""
+    fs, place = _fs(spark, path)
+    fs.delete(place, True)
+
+
 def remove_own_file(spark: SparkSession, path: str) -> None:
     """Removes a file that the calling run has made itself."""
     fs, place = _fs(spark, path)
