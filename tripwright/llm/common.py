@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright.session import run_folder
+from tripwright.sources.filesystem import remove_own_folder
 
 #: A gap between words: runs of space, tab, line feed, vertical tab, form feed and carriage return.
 GAP = r"[\x20\x09-\x0D]+"
@@ -27,13 +31,34 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``stored`` writes inside this block, once the block is done.
+
+    What is to outlast the block is stored with ``lasting``.
+    """
+    paths: list[str] = []
+    before = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for path in paths:
+            remove_own_folder(spark, path)
+
+
+def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """``df`` as a Parquet table in the cluster's shared run folder.
 
     Later steps read the table, so a lost executor costs no recomputation of
     what came before, and each of them sees the same rows.
     """
     path = run_folder(df.sparkSession, name)
+    if not lasting and (paths := _temporary.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm.common import read_documents, stored
+from tripwright.llm.common import read_documents, stored, temporary_tables
 from tripwright.llm.shingles import mixed, shingle_sets
 
 #: A link needs this share of common shingles, in percent.
@@ -197,6 +197,11 @@ def group_documents(docs: DataFrame, width: int = 2) -> tuple[DataFrame, DataFra
     and ``keeper``, the row that stands for its group.
     """
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+    with temporary_tables(docs.sparkSession):
+        return rows, stored(_grouped(rows, width), "groups", lasting=True)
+
+
+def _grouped(rows: DataFrame, width: int) -> DataFrame:
     schema = "row long, doc_id long, n_shingles long, one long, two long, buckets array<long>, signature array<long>"
     text = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").alias("text"))
     sketches = stored(text.mapInArrow(lambda batches: _sketch(batches, width), schema), "sketches")
@@ -251,7 +256,7 @@ def group_documents(docs: DataFrame, width: int = 2) -> tuple[DataFrame, DataFra
     classes = stored(grouped.join(named, "root").select("one", "two", "named"), "classes")
     joined = sketches.join(classes, ["one", "two"], "left")
     alone = F.col("n_shingles") == 0
-    return rows, joined.select(
+    return joined.select(
         "row",
         "doc_id",
         "n_shingles",
