@@ -33,6 +33,16 @@ def test_unigram_segmentation_matches_the_library(tmp_path):
         assert got == want or abs(score(got) - score(want)) < 1e-3 and got.count(0) == want.count(0)
 
 
+def test_merged_segmentation_matches_the_library(odd_texts):
+    from sentencepiece import SentencePieceProcessor
+
+    rng = random.Random(5)
+    codec, library = p.PieceCodec(MODEL), SentencePieceProcessor(model_file=MODEL)
+    runs = ["".join(rng.choices(letters, k=rng.randint(1, 70))) for letters in ("ab ", "aeinrst", "the ing.", "=-_ /", "  x0", "日本🙂é ") for _ in range(200)]
+    texts = [*(t or "" for t in odd_texts), *runs, "aaaaaaaaaaaaaaa", "unbelievable internationalisation's 1234,567.89"]
+    assert [ids.tolist() for ids in codec.encode(texts)] == library.encode(texts)
+
+
 def test_round_trips(documents, odd_texts):
     texts = [*odd_texts, " a  b\n c ", "▁", "\t", "日本語 🙂 x", "é \x00 z"]
     rows = p.encode_pieces(documents(texts), MODEL).collect()

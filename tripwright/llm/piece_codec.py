@@ -6,17 +6,16 @@ each relaxes the best score of a segmentation up to that position. Characters
 outside the vocabulary become bytes, where the model has those, or else the
 unknown piece.
 
-Unigram models bring log-probabilities as scores. Models of merge ranks don't;
-their ranks count as places in a Zipf distribution, which gives short
-segmentations of common pieces. Those can differ from greedy merging, but
-always decode to the same text.
+Unigram models bring log-probabilities as scores. Models of merge ranks don't:
+they join the best-ranked neighbours first. There the pass accepts a piece only
+where these merges would leave it beside the piece before it. One segmentation
+remains for each text, the same that merging gives.
 
 NULL and empty texts have no pieces. Repeated rows are encoded alike.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from array import array
@@ -37,6 +36,71 @@ REMEMBERED = 500_000
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 
 
+class MergeOrder:
+    """Which pieces stay side by side when a model joins the best-ranked neighbours first.
+
+    A piece's rank is the time at which it forms; single characters are there
+    from the start. Equal pairs are joined from the left.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]):
+        size = max(i for i, _ in pieces.values()) + 1
+        rank, left, right = [-1] * size, [-1] * size, [-1] * size
+        joined: dict[tuple[int, int], int] = {}
+        self.formed: dict[str, tuple[int, float]] = {}
+
+        def apart(x: int, y: int, until: int) -> bool:
+            x_until = y_until = until
+            while True:
+                time = joined.get((x, y), until)
+                if time < x_until and time <= y_until:
+                    return False
+                if rank[x] < 0 and rank[y] < 0:
+                    return True
+                if rank[x] > rank[y]:
+                    x_until, x = rank[x], right[x]
+                else:
+                    y_until, y = rank[y], left[y]
+
+        for time, (text, (i, value)) in enumerate(sorted(pieces.items(), key=lambda p: (len(p[0]) > 1, -p[1][1]))):
+            if len(text) > 1:
+                halves = [(self.formed[text[:k]][0], self.formed[text[k:]][0]) for k in range(1, len(text)) if text[:k] in self.formed and text[k:] in self.formed]
+                last = next((h for h in halves if apart(*h, time)), None)
+                if last is None:
+                    continue  # merges never arrive at this piece
+                joined.update(dict.fromkeys(halves, time))
+                rank[i], (left[i], right[i]) = time, last
+            self.formed[text] = i, value
+        self.rank, self.left, self.right = (np.array(x, np.int64) for x in (rank, left, right))
+        pairs = sorted((x * size + y, time) for (x, y), time in joined.items())
+        self.pairs, self.times = (np.array(x, np.int64) for x in zip(*[*pairs, (size * size, 0)]))
+
+    def side_by_side(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """For each two pieces whether no merge joins the end of one with the start of the other.
+
+        Both are taken apart again, the part that formed last first, and each
+        state is searched for a merge across the border that would have come
+        earlier. Negative numbers stand for a text's start or unknown characters.
+        """
+        never = np.iinfo(np.int64).max
+        result, open_ = np.ones(len(before), bool), np.flatnonzero(before >= 0)
+        x, y = before[open_], after[open_]
+        x_until, y_until = np.full((2, len(open_)), never)
+        while len(open_):
+            keys = x * len(self.rank) + y
+            at = np.searchsorted(self.pairs, keys)
+            time = np.where(self.pairs[at] == keys, self.times[at], never)
+            crossed = (time < x_until) & (time <= y_until)
+            result[open_[crossed]] = False
+            x_rank, y_rank = self.rank[x], self.rank[y]
+            on = ~crossed & ((x_rank >= 0) | (y_rank >= 0))
+            open_, x, y, x_until, y_until, x_rank, y_rank = (v[on] for v in (open_, x, y, x_until, y_until, x_rank, y_rank))
+            back = x_rank > y_rank
+            x_until, x = np.where(back, x_rank, x_until), np.where(back, self.right[x], x)
+            y_until, y = np.where(back, y_until, y_rank), np.where(back, y, self.left[y])
+        return result
+
+
 class PieceAutomaton:
     """An Aho-Corasick automaton that segments many strings side by side.
 
@@ -45,7 +109,7 @@ class PieceAutomaton:
     that does.
     """
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], unknown_score: float):
+    def __init__(self, pieces: dict[str, tuple[int, float]], unknown_score: float, merges: MergeOrder | None = None):
         children: list[dict[str, int]] = [{}]
         depth, piece, score = [0], [-1], [0.0]
         for text, (i, value) in pieces.items():
@@ -73,7 +137,7 @@ class PieceAutomaton:
         edges = sorted((node << 21 | ord(c), child) for node, below in enumerate(children) for c, child in below.items())
         self.edges, self.targets = (np.array(x, np.int64) for x in zip(*edges))
         self.depth, self.piece, self.fail, self.out = (np.array(x, np.int64) for x in (depth, piece, fail, out))
-        self.score, self.unknown_score = np.array(score), unknown_score
+        self.score, self.unknown_score, self.merges = np.array(score), unknown_score, merges
 
     def _step(self, nodes: np.ndarray, chars: np.ndarray) -> np.ndarray:
         result, open_ = np.zeros_like(nodes), np.arange(len(nodes))
@@ -94,6 +158,7 @@ class PieceAutomaton:
         chars = chars.reshape(len(texts), longest).T.astype(np.int64)
         best = np.zeros((longest + 1, len(texts)))
         length, piece = np.ones((2, longest + 1, len(texts)), np.int64)
+        piece[0] = -1
         nodes = np.zeros(len(texts), np.int64)
         for i, now in enumerate(chars):
             nodes = self._step(nodes, now)
@@ -106,10 +171,13 @@ class PieceAutomaton:
                 size = self.depth[found]
                 total = best[i + 1 - size, which] + self.score[found]
                 better = total > best[i + 1, which]
+                if self.merges:
+                    better &= self.merges.side_by_side(piece[i + 1 - size, which], self.piece[found])
                 chosen = which[better]
                 best[i + 1, chosen] = total[better]
                 length[i + 1, chosen], piece[i + 1, chosen] = size[better], self.piece[found[better]]
-                ending[which] = self.out[found]
+                # With merges no other piece can end here.
+                ending[which] = np.where(better, 0, self.out[found]) if self.merges else self.out[found]
                 which = which[ending[which] > 0]
         results = []
         for text, sizes, ids in zip(texts, length.T.tolist(), piece.T.tolist()):
@@ -139,12 +207,15 @@ class PieceCodec:
                 self.bytes[int(p.piece[3:5], 16)] = i
                 self.decoded[i] = bytes([int(p.piece[3:5], 16)])
             elif p.type in (NORMAL, USER_DEFINED):
-                score = -math.log(2 - p.score) if ranked else p.score
-                least = min(least, score)
-                pieces[p.piece] = i, score
+                least = min(least, p.score)
+                pieces[p.piece] = i, p.score
                 inner = inner or SPACE in p.piece.lstrip(SPACE)
                 self.joined.update(map("".join, zip(p.piece, p.piece[1:])))
-        self.automaton = PieceAutomaton(pieces, least - UNKNOWN_PENALTY)
+        if ranked:
+            merges = MergeOrder(pieces)
+            self.automaton = PieceAutomaton({text: (i, 0.0) for text, (i, _) in merges.formed.items()}, -UNKNOWN_PENALTY, merges)
+        else:
+            self.automaton = PieceAutomaton(pieces, least - UNKNOWN_PENALTY)
         # No piece goes on past a word's end, unless the model has pieces of several words.
         self.segments = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if not inner else "(?s).+")
         self.known: dict[str, bytes] = {}
