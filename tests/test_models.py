@@ -56,3 +56,12 @@ def test_backtests_report_one_row(spark, data_root):
     risk = models.long_delay_risk_backtest(spark, data_dir).collect()
     assert len(forecast) == 1 and forecast[0].keys > 0
     assert len(risk) == 1 and risk[0].lines > 0
+
+
+def test_no_trips_give_no_risks(spark, data_root, tmp_path):
+    trips = spark.read.parquet(os.path.join(data_root, "sf0.001", "trip_records.parquet"))
+    trips.limit(0).write.parquet(f"{tmp_path}/trip_records.parquet")
+    for job in (models.long_delay_risk_model, models.long_delay_risk_backtest):
+        empty, full = job(spark, str(tmp_path)), job(spark, os.path.join(data_root, "sf0.001"))
+        assert empty.count() == 0
+        assert empty.dtypes == full.dtypes

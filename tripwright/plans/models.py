@@ -78,7 +78,7 @@ def backtest_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out check: fit on all months but the newest, forecast the newest,
     and compare with two baselines (the key's last month and its plain mean).
     One row of mean absolute errors over keys seen in both periods."""
-    series = monthly_hourly_load(parsed_lines(spark, data_dir))
+    series = stable(monthly_hourly_load(parsed_lines(spark, data_dir)))
     newest = series.agg(F.max("m")).first()[0]
     past = series.where(F.col("m") < newest)
     actual = series.where(F.col("m") == newest).select("Route", "hour", F.col("y").alias("actual"))
@@ -153,8 +153,10 @@ def score_cells(model: PipelineModel, cells: DataFrame) -> DataFrame:
 def long_delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance of a long delay (over 20 minutes) for every route,
     mode, departure hour and weekday combination seen, beside its observed
-    rate and line count."""
+    rate and line count. No rows where no trip has a known delay."""
     cells = stable(risk_cells(parsed_lines(spark, data_dir)))
+    if cells.isEmpty():
+        return cells.select(*RISK_FEATURES, "lines", F.lit(0.0).alias("observed_rate"), F.lit(0.0).alias("long_delay_probability"))
     model = fit_risk_model(cells)
     return score_cells(model, cells).select(
         "Route",
@@ -167,9 +169,11 @@ def long_delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def default_holdout_start(parsed: DataFrame, months: int = 6) -> str:
-    """First day of the newest ``months`` service months (one scalar)."""
+def default_holdout_start(parsed: DataFrame, months: int = 6) -> str | None:
+    """First day of the newest ``months`` service months (one scalar); None without dated lines."""
     newest = parsed.agg(F.max("service_date")).first()[0]
+    if newest is None:
+        return None
     index = newest.year * 12 + newest.month - 1 - (months - 1)
     return f"{index // 12:04d}-{index % 12 + 1:02d}-01"
 
@@ -187,14 +191,17 @@ def long_delay_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_risk_model(spark, data_dir, default_holdout_start(parsed))
 
 
-def backtest_risk_model(spark: SparkSession, data_dir: str, holdout_from: str) -> DataFrame:
+def backtest_risk_model(spark: SparkSession, data_dir: str, holdout_from: str | None) -> DataFrame:
     """Held-out check: train on service dates before ``holdout_from``, score
     the later lines, and report log loss of the model and of the training
-    base rate. One scan builds the cells of both periods."""
+    base rate. One scan builds the cells of both periods. No rows where one
+    of them has no trips."""
     parsed = parsed_lines(spark, data_dir).where(F.col("service_date").isNotNull())
     cells = stable(risk_cells(parsed, F.col("service_date") >= F.lit(holdout_from)))
     train = cells.where(~F.col("held_out")).drop("held_out")
     test = cells.where(F.col("held_out")).drop("held_out")
+    if train.isEmpty() or test.isEmpty():
+        return spark.createDataFrame([], "lines long, model_log_loss double, base_rate_log_loss double")
     model = fit_risk_model(train)
     base = train.agg(F.sum("long_delays") / F.sum("lines")).first()[0]
     p = F.least(F.greatest(F.col("long_delay_probability"), F.lit(1e-9)), F.lit(1 - 1e-9))
