@@ -26,10 +26,10 @@ def test_files_hold_what_direct_encoding_gives(spark, documents, odd_texts, tmp_
     from tokenizers import Tokenizer
 
     direct = Tokenizer.from_file(TOKENIZER)
-    direct.encode_special_tokens = True
-    hard = ["a  b", " lead", "trail ", "x \n y", "it's 'll  \t", "  a 　b", "no\nspace 12 3,4 <|endoftext|> z", "\n", " ", "a \nfoo foo", "foo b", "end.\nNext ends,\n\nx", "...| a.b, c!? ño, Ǆx."]
+    hard = ["a  b", " lead", "trail ", "x \n y", "it's 'll  \t", "  a 　b", "no\nspace 12 3,4 <|endoftext|> z", "<|endoftext|>", "a.\n<|endoftext|>b  <|endoftext|", "\n", " ", "a \nfoo foo", "foo b", "end.\nNext ends,\n\nx", "...| a.b, c!? ño, Ǆx."]
     texts = [*odd_texts, *hard]
     t.write_tokens(documents(texts), f"{tmp_path}/t", TOKENIZER)
+    assert direct.encode("<|endoftext|>", add_special_tokens=False).ids == [50256]
     start = 0
     rows = sorted(t.read_tokens(spark, f"{tmp_path}/t").collect(), key=lambda r: r.doc_id)
     assert len(rows) == len(texts)

@@ -52,8 +52,13 @@ def assigned_shard(key: Column, tree: list[dict]) -> Column:
     return chosen(chosen(region["below"])["below"])["shard"]
 
 
-def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """Shard and place of every document of a data folder, and its shard if there were one more."""
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8, founding: int = FOUNDING) -> DataFrame:
+    """Shard and place of every document of a data folder, and its shard if there were one more.
+
+    ``founding`` is the number of shards that the tree started with; it stays as shards are added.
+    """
+    if shards < founding:
+        raise ValueError(f"a tree that started with {founding} shards can't have {shards}")
     docs = read_documents(spark, data_dir)
     utf8 = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     dealt = docs.select(
@@ -61,8 +66,8 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
         (F.octet_length(utf8) + 1).cast("long").alias("size"),
         F.crc32(utf8).alias("text_crc32"),
         F.lit("key").alias("law"),
-        assigned_shard(F.col("doc_id"), shard_tree([1.0] * shards)).alias("shard"),
-        assigned_shard(F.col("doc_id"), shard_tree([1.0] * (shards + 1))).alias("grown_shard"),
+        assigned_shard(F.col("doc_id"), shard_tree([1.0] * shards, founding)).alias("shard"),
+        assigned_shard(F.col("doc_id"), shard_tree([1.0] * (shards + 1), founding)).alias("grown_shard"),
     )
     placed = numbered(dealt, "shard", ["doc_id", "text_crc32", "size"], "slot", "sharding")
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), "grown_shard")

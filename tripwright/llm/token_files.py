@@ -94,14 +94,15 @@ class WordEncoder:
     Byte-level tokenizers split text by a fixed pattern before they merge. It
     always splits before a single space between two visible characters, around
     a single line feed between two, and between a letter and a mark such as a
-    comma. Texts with other white space beside a space are encoded whole.
+    comma. Texts with other white space beside a space are encoded whole, and so
+    are texts that spell a control token, which becomes that token.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a text can't smuggle in control tokens
+        self.controls = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # How the model writes the bytes of each letter.
         self.letters = {i: shown.pre_tokenize_str(chr(i))[0][0] for i in range(1, 0x250)}
@@ -117,6 +118,9 @@ class WordEncoder:
             if len(self.spaced) + len(self.bare) > REMEMBERED:
                 self.spaced.clear()
                 self.bare.clear()
+            if any(control in text for control in self.controls):
+                yield self.whole(text)
+                continue
             first, *rest = text.split(" ")
             try:
                 yield self.bare[first] + b"".join(map(self.spaced.__getitem__, rest))
