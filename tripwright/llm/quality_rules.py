@@ -127,11 +127,10 @@ def verdict(order: list[str], signal: Callable[[str], Column]) -> Column:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
-    text = F.coalesce(F.col("_doc.text"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("_doc")).withColumn("_words", words(F.col("_doc.text")))
-    rows = rows.withColumn("_hashes", _word_hashes(F.col("_words")))
-    signal = lambda name: SIGNALS[name](text, F.col("_words"), F.col("_hashes"))
-    return rows.filter(verdict(rule_order(docs), signal)).select("_doc.*")
+    text, order = F.coalesce(F.col("text"), F.lit("")), rule_order(docs)
+    # In a filter, columns computed before would be computed again at each mention.
+    judged = lambda w, h: verdict(order, lambda name: SIGNALS[name](text, w, h))
+    return docs.filter(let(words(text), lambda w: let(_word_hashes(w), lambda h: judged(w, h))))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
