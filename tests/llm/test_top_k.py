@@ -34,3 +34,24 @@ def test_few_or_no_candidates(spark):
     assert [tuple(r) for r in t.top_k(few.filter("vec_id = 0"), few).collect()] == [(0, 1, 1, 1024 * 2048)]
     none = table(spark, [])
     assert t.top_k(none, none).count() == 0
+
+
+def test_lists_rule_out_most_candidates():
+    rng = np.random.default_rng(7)
+    lists = rng.normal(size=(2, 8000)) * 1000
+    whole = lists.sum(axis=0)
+    first = t.contenders(lists, -np.inf, 10)
+    assert set(np.argsort(-whole)[:10]) <= set(first) and len(first) < 800
+    # A score known from earlier candidates rules out more, but never one that reaches it.
+    bar = np.sort(whole)[-3]
+    later = t.contenders(lists, bar, 10)
+    assert set(np.flatnonzero(whole >= bar)) <= set(later) and len(later) <= len(first)
+
+
+def test_scores_beyond_the_exact_range_of_doubles(spark):
+    rows = [(i, [1e5 + i / 1024, 9e4, -7e4 + i / 512]) for i in range(0, 60)]
+    vectors = t.quantized(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    whole = {i: [math.floor(x * 1024) for x in v] for i, v in rows}
+    scores = sorted((-sum(a * b for a, b in zip(whole[0], v)), i) for i, v in whole.items() if i)[:10]
+    got = t.top_k(vectors.filter("vec_id = 0"), vectors).orderBy("rank").collect()
+    assert [(r.score, r.vec_id) for r in got] == [(-s, i) for s, i in scores]

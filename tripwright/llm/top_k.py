@@ -1,12 +1,13 @@
 """Exact top-k search by sorted lists without random access.
 
-Vectors are quantized to whole numbers. Each task takes a part of the
-candidates and keeps one list per dimension, sorted by component. For a query
-it reads all lists from their best end, step by step. What is read bounds every
-candidate's score from below and above: dimensions still unread can add at
-least a list's last entry and at most its next one. Candidates whose upper
-bound falls short of the k-th lower bound drop out. When no others are left,
-reading on to the lists' ends resolves the final scores of those that remain.
+Vectors are quantized to whole numbers and cut into a few parts. Each task takes
+some of the candidates and scores every part by itself, which gives each query
+one list per part, sorted by that part's score. All lists are read from their
+best end, step by step. What is read bounds every candidate's score from below
+and above: a list still unread for a candidate adds at least its lowest entry and
+at most the last one read. Reading stops when no candidate outside the lists
+read so far can reach the k-th best score, the best ones of earlier candidates
+included. Only candidates whose upper bound reaches it get their final scores.
 The parts' results are then merged.
 
 Queries come in blocks of bounded size, which are broadcast one by one, against
@@ -27,8 +28,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCALE = 1024
-#: Queries broadcast at a time, and candidates whose lists are sorted together.
-QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
+#: Queries broadcast at a time, queries scored together, and candidates whose lists are sorted together.
+QUERY_BLOCK, SCORED_TOGETHER, CANDIDATE_BLOCK = 2048, 256, 8192
+#: Lists for each query. More of them leave wider bounds, so that more candidates need their final scores.
+LISTS = 2
 
 
 def quantized(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
@@ -39,49 +42,63 @@ def quantized(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
     return rows.select("vec_id", F.transform("v", lambda x: F.floor(x * SCALE).cast("double")).alias("v"))
 
 
-def best_by_lists(lists: np.ndarray, ranks: np.ndarray, values: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int | None, k: int) -> np.ndarray:
-    """Places of the candidates that can be among the query's k best.
+def contenders(lists: np.ndarray, bar: float, k: int, slack: float = 0.0) -> np.ndarray:
+    """Places of the candidates that can still be among a query's k best.
 
-    ``lists`` holds each dimension's components in ascending order and
-    ``ranks`` each candidate's place in them.
+    ``lists`` has a row for each list, with every candidate's score in it.
+    ``bar`` is the k-th best score known from other candidates, ``slack`` the
+    most by which rounding can change a score.
     """
-    n, up = len(ids), query >= 0
-    left = np.flatnonzero(ids != own) if own is not None else np.arange(n)
+    n = lists.shape[1]
+    ordered = np.sort(lists, axis=1)
     depth = max(k, n // 16)
-    while len(left) > k and depth < n:
-        # A list is read from its top where the query's component is positive, else from its bottom.
-        ahead = np.where(up, lists[n - 1 - depth], lists[depth]) * query
-        last = np.where(up, lists[0], lists[-1]) * query
-        read = np.where(up, ranks[left] >= n - depth, ranks[left] < depth)
-        known = values[left] * query
-        low = np.where(read, known, last).sum(axis=1)
-        high = np.where(read, known, ahead).sum(axis=1)
-        bar = np.partition(low, len(low) - k)[len(low) - k]
-        left = left[high >= bar]
+    while depth < n:
+        last = ordered[:, n - depth, None]
+        read = lists >= last
+        if n >= k:
+            low = np.where(read, lists, ordered[:, :1]).sum(axis=0)
+            bar = max(bar, np.partition(low, n - k)[n - k])
+        if last.sum() < bar - slack:
+            return np.flatnonzero(np.where(read, lists, last).sum(axis=0) >= bar - slack)
         depth *= 2
-    return left
+    return np.flatnonzero(lists.sum(axis=0) >= bar - slack)
 
 
 def _search(queries: list[tuple[int, list[float]]], k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def best(ids: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        order = np.argsort(values, axis=0, kind="stable")
-        lists = np.take_along_axis(values, order, axis=0)
-        ranks = np.empty_like(order)
-        np.put_along_axis(ranks, order, np.arange(len(ids))[:, None], axis=0)
-        for query_id, v in queries:
-            if len(v) == values.shape[1]:
-                query = np.array(v)
-                left = best_by_lists(lists, ranks, values, ids, query, query_id, k)
-                scores = (values[left].astype(np.int64) * query.astype(np.int64)).sum(axis=1)
-                for i in np.lexsort((ids[left], -scores))[:k]:
+    by_length: dict[int, tuple[list[int], list[list[float]]]] = {}
+    for query_id, v in queries:
+        ids, values = by_length.setdefault(len(v), ([], []))
+        ids.append(query_id)
+        values.append(v)
+
+    def best(ids: np.ndarray, values: np.ndarray, known: dict[int, np.ndarray]) -> Iterator[tuple[int, int, int]]:
+        """Results among these candidates; ``known`` keeps each query's k best scores so far."""
+        query_ids, vectors = by_length.get(values.shape[1], ([], []))
+        parts = np.array_split(np.arange(values.shape[1]), LISTS)
+        whole = values.astype(np.int64)
+        for start in range(0, len(query_ids), SCORED_TOGETHER):
+            block = np.array(vectors[start : start + SCORED_TOGETHER])
+            scored = np.stack([block[:, part] @ values[:, part].T for part in parts], axis=1)
+            # Only scores beyond 53 bits are rounded; for others this is far below 1.
+            slack = np.abs(block).max() * np.abs(values).max() * values.shape[1] ** 2 * 2.0**-52
+            for query_id, query, lists in zip(query_ids[start:], block.astype(np.int64), scored):
+                others = np.flatnonzero(ids != query_id)
+                so_far = known.get(query_id, np.empty(0, np.int64))
+                bar = so_far[-1] if len(so_far) == k else -np.inf
+                left = others[contenders(lists if len(others) == len(ids) else lists[:, others], bar, k, slack)]
+                scores = whole[left] @ query
+                order = np.lexsort((ids[left], -scores))[:k]
+                known[query_id] = -np.sort(-np.concatenate([so_far, scores[order]]))[:k]
+                for i in order:
                     yield query_id, int(ids[left[i]]), int(scores[i])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[list, list]] = {}
+        known: dict[int, np.ndarray] = {}
 
         def flush(length: int) -> pa.RecordBatch:
             ids, values = held.pop(length)
-            found = list(best(np.concatenate(ids), np.concatenate(values).reshape(-1, length)))
+            found = list(best(np.concatenate(ids), np.concatenate(values).reshape(-1, length), known))
             columns = zip(*found) if found else ([], [], [])
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
