@@ -1,7 +1,10 @@
 """Held-out accuracy on small samples of invented languages, and odd texts."""
 
+import math
 import random
+import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tripwright.llm import language_id as g
@@ -30,3 +33,28 @@ def test_no_labels(documents):
     model = g.fit_languages(documents([]))
     assert g.identify(documents(["x"]), model).count() == 1
     assert g.identify(documents([]), model).count() == 0
+
+
+def test_model_counts_all_words_of_its_sample(documents):
+    """Frequencies against ones counted by hand, short words included."""
+    texts = [(0, "ab ab c", "aa", None, None), (1, "ab dé", "bb", None, None)]
+    model = g.fit_languages(documents(texts))
+    assert model.languages == ["aa", "bb"] and set(model.words.places) == {"ab", "c", "dé"}
+    expected = [math.log((2 + 0.1) / (3 + 0.3)), math.log((1 + 0.1) / (2 + 0.3))]
+    assert np.allclose(model.word_scores("ab"), expected, atol=1e-5)
+    assert [set(grams.places) for grams in model.grams[2:]] == [{"^ab", "ab$", "^c$", "^dé", "dé$"}, {"^ab$", "^dé$"}]
+    # Unseen: its longest known n-grams are "^c" of two characters, which only the first language has.
+    unseen = model.word_scores("cz")
+    assert np.allclose(unseen, [math.log(1.1 / (5 + 0.1 * 8)), math.log(0.1 / (6 + 0.1 * 8))], atol=1e-5)
+
+
+def test_registered_columns_and_held_out_rows(spark, documents, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, text(rng, lang, 30), lang, None, None) for i, lang in enumerate(list(SYLLABLES) * 40)]
+    documents([*rows, (500, None, "aa", None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = g.document_languages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "held_out", "lang_pred", "score"]
+    got = {r.doc_id: r for r in found.collect()}
+    assert len(got) == 121 and got[500].lang_pred == "und"
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) for i, r in got.items())
+    assert sum(got[i].lang_pred == lang for i, _, lang, _, _ in rows) >= 118

@@ -3,7 +3,8 @@
 A word seen in training scores by its log frequency in each language. Any other
 word is judged by the longest of its character n-grams that training knows: by
 groups of four characters if any of them is known, else of three, two or one.
-A text's language has the highest sum; the score is its share of the likelihood.
+A text's language has the highest sum, the first in alphabetical order of those
+that tie; the score is its share of the likelihood.
 
 Texts that are NULL or hold no letter are ``und``, with score 0. Repeated rows
 are judged alike.
@@ -12,69 +13,82 @@ are judged alike.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.common import read_documents
 
-#: Labelled texts of each language (about) that the classifier is fitted on, and words it knows at most.
-SAMPLE_ROWS, KNOWN_WORDS = 3000, 100_000
+#: Labelled texts of each language (about) that the classifier is fitted on. It knows all of their words.
+SAMPLE_ROWS = 3000
 LONGEST = 4
 WORD = re.compile(r"[^\W\d_]+")
 
 
+@dataclass(frozen=True)
+class Frequencies:
+    """Log frequencies by language, one row for each known word or n-gram."""
+
+    places: dict[str, int]
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Frequencies
+    #: N-grams of one character, of two and so on.
+    grams: list[Frequencies]
 
     def word_scores(self, word: str) -> np.ndarray:
         """The word's log frequency in each language."""
-        if word in self.words:
-            return self.words[word]
+        if word in self.words.places:
+            return self.words.values[self.words.places[word]]
         marked = f"^{word}$"
         for n in range(LONGEST, 0, -1):
-            known = [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n])) is not None]
+            grams = self.grams[n - 1]
+            known = [p for i in range(len(marked) - n + 1) if (p := grams.places.get(marked[i : i + n])) is not None]
             if known:
-                return sum(known) / len(known)
+                return grams.values[known].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    totals = sum(counts.values())
-    return {k: np.log((c + 0.1) / (totals + 0.1 * len(counts))) for k, c in counts.items()}
+def _frequencies(counted: pa.Table, languages: list[str]) -> Frequencies:
+    places: dict[str, int] = {}
+    rows = [places.setdefault(piece, len(places)) for piece in counted["piece"].to_pylist()]
+    counts = np.zeros((len(places), len(languages)))
+    counts[rows, np.searchsorted(languages, counted["lang"].to_pylist())] = counted["n"].to_numpy()
+    return Frequencies(places, np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * max(1, len(places)))).astype(np.float32))
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, known_words: int = KNOWN_WORDS) -> LanguageModel:
+def _pieces(word: Column, count: Column) -> Column:
+    """A word with its count, and its n-grams once each, so that common words don't drown the rest."""
+    marked = F.concat(F.lit("^"), word, F.lit("$"))
+    piece = lambda size, text, n: F.struct(size.alias("size"), text.alias("piece"), n.cast("long").alias("n"))
+    starts = lambda n: F.sequence(F.lit(1), F.length(marked) - n + 1)
+    sizes = F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length(marked)))
+    grams = F.transform(sizes, lambda n: F.transform(starts(n), lambda i: piece(n, F.substring(marked, i, n), F.lit(1))))
+    return F.concat(F.array(piece(F.lit(0), word, count)), F.flatten(grams))
+
+
+def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fits the model to a bounded sample of the texts of each ``lang``."""
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
-    if not languages:
-        return LanguageModel(["und"], {}, {})
-    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_rows / sizes[lang]))])
+    languages = sorted(sizes) or ["und"]
+    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_rows / sizes.get(lang, 1)))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     spelt = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
     counted = labelled.filter(draw < shares[F.col("lang")]).select("lang", spelt).groupBy("word", "lang").count()
-    table = counted.orderBy(F.desc("count"), "word", "lang").limit(known_words).toArrow().to_pydict()
-    words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    place = {lang: i for i, lang in enumerate(languages)}
-    for word, lang, count in zip(table["word"], table["lang"], table["count"]):
-        words[word][place[lang]] += count
-        marked = f"^{word}$"
-        for n in range(1, LONGEST + 1):
-            for i in range(len(marked) - n + 1):
-                grams[marked[i : i + n]][place[lang]] += 1  # each word once, so that common ones don't drown the rest
-    by_length = [{g: c for g, c in grams.items() if len(g) == n} for n in range(1, LONGEST + 1)]
-    return LanguageModel(languages, _log_frequencies(words), {g: c for part in by_length if part for g, c in _log_frequencies(part).items()})
+    pieces = counted.select("lang", F.inline(_pieces(F.col("word"), F.col("count"))))
+    table = pieces.groupBy("size", "piece", "lang").agg(F.sum("n").alias("n")).toArrow()
+    by_size = [_frequencies(table.filter(pc.equal(table["size"], size)), languages) for size in range(LONGEST + 1)]
+    return LanguageModel(languages, by_size[0], by_size[1:])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
