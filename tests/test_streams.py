@@ -76,3 +76,11 @@ def test_late_files_are_told_by_instant_not_by_wall_clock(spark):
         assert [(r.month_key[-2:], r.overtaken_by) for r in late.collect()] == [("02", 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_small_files_share_a_trigger(spark, tmp_path):
+    for month in range(40):
+        land(f"{tmp_path}/lines", f"month_{month}", 1, 100 - month)
+    jobs.stream_route_stats(spark, f"{tmp_path}/lines", f"{tmp_path}/out", f"{tmp_path}/state")
+    assert jobs.read_route_totals(spark, f"{tmp_path}/out").first().lines == 40
+    assert [f for f in os.listdir(f"{tmp_path}/state/commits") if not f.startswith(".")] == ["0"]

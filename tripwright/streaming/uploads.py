@@ -15,7 +15,7 @@ from tripwright.functions.parsing import service_date
 from tripwright.plans.uploads import UPLOAD_ZONE, csv_uploads, land_files
 from tripwright.session import run_folder
 from tripwright.sources.raw_files import line_origin, trip_cells, zone_parent
-from tripwright.streaming.jobs import REPORT_FILES_PER_TRIGGER, _epoch_write, _read_or_empty, _run
+from tripwright.streaming.jobs import _epoch_write, _read_or_empty, _run, trigger_limit
 
 TRIPS_SCHEMA = (
     "source_file string, Date date, TransportType string, Route string, DepartureTime string, ArrivalTime string, "
@@ -28,7 +28,7 @@ def _whole(cell: str) -> Column:
     return F.regexp_extract(cell, r"^\s*(-?[0-9]+)(\.0)?\s*\z", 1).try_cast("int")
 
 
-def load_files(spark: SparkSession, zone_root: str, table: str, checkpoint: str, files_per_trigger: int = REPORT_FILES_PER_TRIGGER) -> None:
+def load_files(spark: SparkSession, zone_root: str, table: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Adds the trips of all files under ``zone_root`` that have not been read yet to ``table``."""
     parent = zone_parent(spark, zone_root)
     files = (
@@ -36,7 +36,7 @@ def load_files(spark: SparkSession, zone_root: str, table: str, checkpoint: str,
         .option("lineSep", "\n")
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**trigger_limit(files_per_trigger))
         # By default the source forgets files a week older than the newest: it
         # would skip late files and read re-sent ones again.
         .option("maxFileAge", "36500d")
