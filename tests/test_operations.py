@@ -4,6 +4,9 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
+
+from tripwright import session
 from tripwright.operators.curate import single_trips
 from tripwright.plans import operations
 from tripwright.sources.tables import TRIP_RECORDS_SCHEMA
@@ -64,3 +67,37 @@ def test_fleet_is_the_smallest_possible(spark):
         got = operations.fleets(trips(spark, day)).collect()
         assert sum(r.vehicles_start for r in got) == sum(r.vehicles_end for r in got) == len(day) - most
         assert all(r.vehicles_start >= 0 and r.vehicles_end >= 0 for r in got)
+
+
+DAY = [(1, "R", "Station_1", "06:00", "B", "09:00"), (2, "S", "B", "09:30", "C", "10:30")]
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_waits_are_carried_from_row_to_row(spark):
+    """A frame of all later rows would be worked out anew for each row."""
+    assert "unboundedfollowing" not in plan(operations.connections(trips(spark, DAY))).lower()
+
+
+def test_more_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    assert session.gathered(spark.range(1000), "id").rdd.getNumPartitions() == 100
+
+
+def test_lines_are_not_grouped_before_they_are_brought_together(spark):
+    text = plan(trips(spark, DAY))
+    assert "REPARTITION_BY_NUM" in text and "ENSURE_REQUIREMENTS" not in text
+
+
+@pytest.mark.parametrize("report", [operations.fleets, operations.vehicles_under_way])
+def test_trips_of_a_day_are_shuffled_once(spark, report):
+    assert plan(report(session.stable(trips(spark, DAY)))).count("Exchange ") == 1
+
+
+def test_reach_keeps_no_copy_of_the_trips(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(operations, "stable", lambda df: kept.append(df.columns) or session.stable(df))
+    assert operations.reach(trips(spark, DAY)).count() == 2
+    assert kept and not any("departure_at" in columns for columns in kept)
