@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.operators.parse import typed_lines
+from tripwright.session import gathered
 from tripwright.sources.tables import RAW_TEXT_COLUMNS
 
 # Validation reasons, in the order they are listed on a quarantined line.
@@ -59,7 +60,7 @@ def reason_counts(records: DataFrame) -> DataFrame:
 
 def copy_groups(records: DataFrame) -> DataFrame:
     """Groups of lines of one file with equal raw cells (NULL equals NULL)."""
-    return records.groupBy("source_file", *RAW_TEXT_COLUMNS).agg(
+    return gathered(records, "source_file", *RAW_TEXT_COLUMNS).groupBy("source_file", *RAW_TEXT_COLUMNS).agg(
         F.min("line_no").alias("first_line_no"),
         F.count(F.lit(1)).alias("copies"),
     )
