@@ -64,3 +64,13 @@ def copy_groups(records: DataFrame) -> DataFrame:
         F.min("line_no").alias("first_line_no"),
         F.count(F.lit(1)).alias("copies"),
     )
+
+
+def line_digest() -> Column:
+    """The SHA-256 digest of a line's file and raw cells, which no two unlike lines share.
+
+    It stands in for the cells where only the line numbers of copies are wanted. Each
+    cell is written with its length, so that neighbours can't run into each other.
+    """
+    cells = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in ("source_file", *RAW_TEXT_COLUMNS)]
+    return F.unhex(F.sha2(F.concat(*cells), 256))

@@ -3,7 +3,7 @@ late lines and planted operating anomalies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import naming
@@ -11,7 +11,7 @@ from tripwright.functions.parsing import clock_minutes, month_index, service_dat
 from tripwright.operators import quality
 from tripwright.operators.parse import typed_lines
 from tripwright.plans import sql_text as q
-from tripwright.session import run_folder
+from tripwright.session import gathered, run_folder
 from tripwright.sources.tables import RAW_TEXT_COLUMNS, TRIP_RECORD_COLUMNS, trip_records
 
 
@@ -76,16 +76,22 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of verbatim repeated lines within a file, with their line numbers."""
+    """Groups of verbatim repeated lines within a file, with their line numbers.
+
+    Lines without a copy are left out before line numbers are collected.
+    """
+    lines = trip_records(spark, data_dir).select("source_file", "line_no", quality.line_digest().alias("line"))
+    copies = F.count(F.lit(1)).over(Window.partitionBy("line"))
     return (
-        trip_records(spark, data_dir)
-        .groupBy("source_file", *RAW_TEXT_COLUMNS)
+        gathered(lines, "line")
+        .withColumn("copies", copies)
+        .where("copies >= 2")
+        .groupBy("line", "source_file")
         .agg(
             F.min("line_no").alias("first_line_no"),
             F.count(F.lit(1)).alias("copies"),
             F.array_sort(F.collect_list("line_no")).alias("line_nos"),
         )
-        .where(F.col("copies") >= 2)
         .select("source_file", "first_line_no", "copies", "line_nos")
     )
 
