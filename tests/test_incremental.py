@@ -9,9 +9,10 @@ from tests import landing_fixture as fx
 from tripwright.operators import enrich, landing, outputs
 from tripwright.operators.enrich import ENRICHED_COLUMNS
 from tripwright.plans import incremental, retention
+from tripwright.sources import filesystem
 from tripwright.sources.outputs import read_csv_table
 from tripwright.sources.raw_files import list_outputs
-from tripwright.sources.tables import landing_files, trip_records
+from tripwright.sources.tables import landing_files, lines_of, trip_records
 
 
 def _zone(spark, **kw):
@@ -146,3 +147,20 @@ def test_archived_files_are_left_out(spark):
     root = tempfile.mkdtemp(prefix="tw-out-")
     retention.archive_oldest(spark, data, root).collect()
     assert _taken(incremental.process_pending_batches(spark, data, root)) == [fx.batch_path("1995_02"), fx.batch_path("1995_03")]
+
+
+def test_new_outputs_take_one_rename_each(spark, monkeypatch):
+    """Only an output that replaces another needs more steps than that."""
+    data = _zone(spark)
+    monkeypatch.setattr(filesystem, "_rename", None)
+    assert incremental.process_backlog(spark, data, tempfile.mkdtemp(prefix="tw-out-")).count() == 5
+
+
+def test_choosing_batches_does_not_shuffle_their_lines(spark):
+    records = trip_records(spark, _zone(spark))
+    chosen = lines_of(records, records.select("source_file").distinct(), small=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "BroadcastHashJoin" in chosen._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
