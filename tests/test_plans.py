@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
+
 from tripwright.catalog import JOBS
-from tripwright.operators import batch_stats
+from tripwright.operators import batch_stats, outputs
 from tripwright.operators.parse import typed_lines
 from tripwright.plans import incremental
-from tripwright.sources.tables import landing_files, lines_of, processed_files, trip_records
+from tripwright.sources.tables import TRIP_RECORDS_SCHEMA, landing_files, lines_of, processed_files, trip_records
 
 READ_ONLY_REPORTS = sorted(
     name
@@ -56,3 +58,13 @@ def test_report_windows_run_after_aggregation(spark, data_root):
     df = JOBS["top_delayed_routes_per_month"][0](spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert plan.index("Window") < plan.index("HashAggregate")
+
+
+def test_tables_of_further_batches_build_no_columns_anew(spark, monkeypatch):
+    """A stream builds these plans in every trigger."""
+    lines = spark.createDataFrame([], TRIP_RECORDS_SCHEMA)
+    build = lambda: [t.columns for t in outputs._tables(typed_lines(lines), "compat")]
+    first = build()
+    for name in ("when", "regexp_extract", "sum", "count"):
+        monkeypatch.setattr(F, name, None)
+    assert build() == first
