@@ -37,3 +37,10 @@ def test_several_tasks_write_the_headers_of_empty_batches(spark, monkeypatch):
     tasks = tasks_of_writes(monkeypatch, outputs)
     outputs.write_empty_batches(one_line_files(spark).select("source_file"), "unused")
     assert len(tasks) == 3 and min(tasks.values()) > 1
+
+
+def test_several_tasks_write_the_service_months(spark, monkeypatch, tmp_path):
+    tasks = tasks_of_writes(monkeypatch, outputs)
+    one_line_files(spark).write.parquet(f"{tmp_path}/trip_records.parquet")
+    incremental.regroup_by_service_month(spark, str(tmp_path), "unused")
+    assert min(tasks.values()) > 1
