@@ -44,3 +44,18 @@ def test_several_tasks_write_the_service_months(spark, monkeypatch, tmp_path):
     one_line_files(spark).write.parquet(f"{tmp_path}/trip_records.parquet")
     incremental.regroup_by_service_month(spark, str(tmp_path), "unused")
     assert min(tasks.values()) > 1
+
+
+def test_several_tasks_land_uploads(spark, monkeypatch, tmp_path):
+    writers = set()
+    publish = filesystem.publish_partition_files
+
+    def note_writers(spark, staging, *rest):
+        files = spark.read.text(staging).inputFiles()
+        writers.update(re.search(r"/part-(\d+)", f)[1] for f in files)
+        return publish(spark, staging, *rest)
+
+    monkeypatch.setattr(filesystem, "publish_partition_files", note_writers)
+    files = spark.range(40).coalesce(1).select(F.format_string("uploads/fd1/%d.csv", "id").alias("path"), F.current_timestamp().alias("modified_at"), F.lit("Date\n").alias("content"))
+    uploads.land_files(files, str(tmp_path))
+    assert len(writers) > 1

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions import naming
+from tripwright.operators.outputs import STAGED_WRITE_OPTIONS
 from tripwright.plans.incremental import process_landing_folder
 from tripwright.plans.retention import ArchiveCheckFailed
-from tripwright.session import run_folder
+from tripwright.session import run_folder, tasks_for
 from tripwright.sources import filesystem
 from tripwright.sources.raw_files import list_outputs, list_zone, read_trip_lines
 from tripwright.sources.tables import read_table
@@ -38,10 +39,11 @@ def land_files(uploads: DataFrame, root: str) -> None:
     staging = f"{root}/_landing-{uuid.uuid4().hex[:12]}"
     # The writer ends each row with a line feed of its own.
     content = F.regexp_replace("content", r"\n\z", "").alias("value")
-    uploads.select("path", content).write.partitionBy("path").option("lineSep", "\n").text(staging)
+    # Making a file takes longer than writing it, so all cores take part.
+    placed = uploads.select("path", content).repartition(tasks_for(uploads), "path")
+    placed.write.partitionBy("path").options(lineSep="\n", **STAGED_WRITE_OPTIONS).text(staging)
     filesystem.publish_partition_files(spark, staging, root, "path", "{}")
-    for row in uploads.select("path", F.unix_millis("modified_at").alias("ms")).collect():
-        filesystem.set_modified(spark, f"{root}/{row.path}", row.ms)
+    filesystem.set_modified(spark, root, uploads.select("path", F.unix_millis("modified_at")).collect())
 
 
 def _line_sums(spark: SparkSession, path: str) -> tuple:

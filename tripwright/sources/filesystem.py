@@ -5,6 +5,7 @@ Data is written and read by Spark's tasks. Only names pass through here.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -40,13 +41,19 @@ def publish_partition_files(
     An existing target is never overwritten.
     """
     fs, root = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = set()
     published = []
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/{partition}=*/part-*")) or []:
+    for status in fs.globStatus(path(f"{staging}/{partition}=*/part-*")) or []:
         part = status.getPath()
         value = unquote(part.getParent().getName().split("=", 1)[1])
         target = f"{target_dir}/{name_pattern.format(value)}"
-        _rename(spark, part.toString(), target)
+        folder, place = target.rsplit("/", 1)[0], path(target)
+        if folder not in folders:
+            fs.mkdirs(path(folder))
+            folders.add(folder)
+        if fs.exists(place) or not fs.rename(part, place):
+            raise FileExistsError(f"cannot publish {target}")
         published.append(target)
     fs.delete(root, True)
     return published
@@ -85,9 +92,12 @@ def publish_batches(spark: SparkSession, staging: str, target_dir: str, aside: s
     fs.delete(root, True)
 
 
-def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
-    fs, place = _fs(spark, path)
-    fs.setTimes(place, milliseconds, -1)
+def set_modified(spark: SparkSession, root: str, times: Iterable[tuple[str, int]]) -> None:
+    """Sets the modification times, in milliseconds, of files given by their paths under ``root``."""
+    fs, _ = _fs(spark, root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name, milliseconds in times:
+        fs.setTimes(path(f"{root}/{name}"), milliseconds, -1)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
