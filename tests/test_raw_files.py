@@ -84,3 +84,12 @@ def test_incremental_job_runs_from_files(spark):
     runs = [incremental.process_landing_folder(spark, raw, out).count() for _ in range(4)]
     # 1995_02 to 1995_05 and the header-only 1995_06 remain: 2, 2, 1, then none.
     assert runs == [2, 2, 1, 0]
+
+
+def test_files_in_hidden_folders_are_no_batches(spark, tmp_path):
+    """No scan reads them, so they must not be taken for batches without lines."""
+    for folder in ("fd1", "_unfinished"):
+        os.makedirs(f"{tmp_path}/raw/{folder}")
+        with open(f"{tmp_path}/raw/{folder}/rawTransportDataOf_2022_03.csv", "w") as f:
+            f.write(HEADER + "\n")
+    assert [r.path for r in list_zone(spark, f"{tmp_path}/raw").collect()] == ["raw/fd1/rawTransportDataOf_2022_03.csv"]

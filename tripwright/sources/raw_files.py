@@ -8,10 +8,13 @@ line number, so every job runs unchanged over files on storage.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import naming
+from tripwright.session import stable
 from tripwright.sources.tables import LISTING_SCHEMA, RAW_TEXT_COLUMNS
 
 
@@ -26,28 +29,25 @@ def list_zone(spark: SparkSession, zone_root: str) -> DataFrame:
     """Every object under ``zone_root``, recursively, with its path relative
     to the zone's parent (``raw/<feed>/<name>``), size and modification time.
 
-    The listing is file metadata gathered by the storage client, as Spark's
-    own file index does for any scan; zero-byte uploads are kept (Spark's
-    binaryFile source would skip them).
+    Spark's tasks look up sizes and times, so that the time for a file doesn't
+    add up in one place. Zero-byte uploads, which Spark's scans leave out, are
+    looked up one by one. As in every scan, hidden files and folders don't count.
+    The listing is kept as it is now.
     """
-    jvm = spark.sparkContext._jvm
     root = _qualified(spark, zone_root)
     parent = root.rsplit("/", 1)[0]
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    rows = []
-    it = fs.listFiles(hroot, True)
-    while it.hasNext():
-        status = it.next()
-        full = status.getPath().toString()
-        name = status.getPath().getName()
-        if name.startswith(".") or name.startswith("_"):
-            continue
-        rows.append((full[len(parent) + 1 :], name, status.getLen(), status.getModificationTime()))
-    listing = spark.createDataFrame(rows, "path string, name string, size_bytes bigint, ms long")
-    return listing.select(
-        "path", "name", "size_bytes", F.timestamp_millis("ms").alias("modified_at")
-    ).to(spark.createDataFrame([], LISTING_SCHEMA).schema)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    listing = stable(files.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")))
+    paths = {unquote(f).replace("file:///", "file:/", 1) for f in files.inputFiles()}
+    if len(paths) > listing.count():
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = place(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        filled = {r.path for r in listing.select("path").collect()}
+        empty = [(p, 0, fs.getFileStatus(place(p)).getModificationTime()) for p in paths - filled]
+        rows = spark.createDataFrame(empty, "path string, size_bytes bigint, ms long")
+        listing = listing.unionByName(rows.select("path", "size_bytes", F.timestamp_millis("ms").alias("modified_at")))
+    path = F.substring("path", len(parent) + 2, 1 << 30)
+    return listing.select(path.alias("path"), naming.base_name("path").alias("name"), "size_bytes", "modified_at")
 
 
 def _decoded(path: Column) -> Column:
