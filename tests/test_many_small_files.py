@@ -59,3 +59,11 @@ def test_several_tasks_land_uploads(spark, monkeypatch, tmp_path):
     files = spark.range(40).coalesce(1).select(F.format_string("uploads/fd1/%d.csv", "id").alias("path"), F.current_timestamp().alias("modified_at"), F.lit("Date\n").alias("content"))
     uploads.land_files(files, str(tmp_path))
     assert len(writers) > 1
+
+
+def test_several_tasks_write_the_archive(spark, tmp_path):
+    lines = one_line_files(spark)
+    chosen = lines.select("source_file", F.lit("2022_01").alias("month_key"), F.lit(1).cast("long").alias("size_bytes"))
+    assert retention.move_to_archive(spark, lines, chosen, str(tmp_path)).count() == 40
+    files = spark.read.parquet(f"{tmp_path}/{retention.ARCHIVE_STORE}").select(*TRIP_RECORD_COLUMNS).inputFiles()
+    assert len({re.search(r"/part-(\d+)", f)[1] for f in files}) > 1
