@@ -84,3 +84,15 @@ def test_small_files_share_a_trigger(spark, tmp_path):
     jobs.stream_route_stats(spark, f"{tmp_path}/lines", f"{tmp_path}/out", f"{tmp_path}/state")
     assert jobs.read_route_totals(spark, f"{tmp_path}/out").first().lines == 40
     assert [f for f in os.listdir(f"{tmp_path}/state/commits") if not f.startswith(".")] == ["0"]
+
+
+def test_hourly_sums_match_each_cell_once_and_keep_lines_without_a_time_apart(spark):
+    def line(date, clock, passengers="4"):
+        return ("f", 2, date, "Bus", "Route_1", clock, "08:30", passengers, "Station_1", "Station_2", "5")
+
+    cells = [("2022-03-01", "8:59"), ("2022-03-01", "08:00", "x"), ("2022-02-28", "32:10"), ("2022-02-30", "08:10"), ("2022-03-01", "8.10"), (None, None)]
+    sums = jobs.hourly_sums(spark.createDataFrame([line(*c) for c in cells], TRIP_RECORDS_SCHEMA))
+    rows = sums.select(F.unix_seconds("window_start"), "lines", "passengers").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1646121600, 3, 8), (None, 3, 12)]
+    plan = spark.range(0).select(F.lit("")).crossJoin(sums)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(DepartureTime") == 1 and plan.count("RLIKE(Date") == 1
