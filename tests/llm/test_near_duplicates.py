@@ -83,3 +83,22 @@ def test_one_row_of_each_group_stays_also_where_ids_repeat(documents):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, ""), (4, text), (4, "other words")]
     assert n.without_near_duplicates(documents([])).count() == 0
+
+
+def test_rows_are_chosen_without_moving_their_texts(spark):
+    numbers = [*range(200), *range(1 << 33, (1 << 33) + 70)]
+    wanted = [0, 62, 63, 64, 127, 199, 1 << 33, (1 << 33) + 63]
+    rows = spark.createDataFrame([(i, f"text {i}") for i in numbers], "row long, text string")
+    chosen = spark.createDataFrame([(i,) for i in [*wanted, 63, 64]], "row long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As with so many rows that Spark would not send their plain numbers to every task.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        held = n.chosen_rows(rows, chosen)
+        assert sorted(map(tuple, held.collect())) == [(i, f"text {i}") for i in wanted]
+        kept = n.without_near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+        for df in (held, kept):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -189,6 +189,19 @@ def _likely(held: DataFrame) -> DataFrame:
     return pairs.repartition(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").distinct()
 
 
+def chosen_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Those of the numbered ``rows`` whose ``row`` is among the chosen ones.
+
+    The texts stay where they are. Every task gets the chosen numbers instead, as one
+    mask for 64 neighbouring rows, which is about 250 MB for a billion rows.
+    """
+    word, bit = F.shiftright("row", 6), F.col("row").bitwiseAND(F.lit(63)).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_mask")
+    masks = chosen.groupBy(word.alias("_word")).agg(mask)
+    held = rows.join(F.broadcast(masks), word == F.col("_word")).filter(F.getbit("_mask", bit) == 1)
+    return held.select(*rows.columns)
+
+
 def group_documents(docs: DataFrame, width: int = 2) -> tuple[DataFrame, DataFrame]:
     """The documents with a number for each ``row``, and each row's size and group.
 
@@ -215,7 +228,7 @@ def _grouped(rows: DataFrame, width: int) -> DataFrame:
     shared = stored(spread.join(crowded, ["band", "bucket"], "left_semi"), "buckets")
     signatures = sketches.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "signature")
     unmet = shared.join(signatures, "node").withColumns({"rest": F.col("size"), "root": F.col("node")})
-    compared = text.join(shared.select("node"), F.col("row") == F.col("node"), "left_semi").select("row", "text")
+    compared = chosen_rows(text.select("row", "text"), shared.select(F.col("node").alias("row")))
     sets = stored(compared.mapInArrow(lambda batches: _sets(batches, width), "row long, shingles array<long>"), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -268,7 +281,7 @@ def _grouped(rows: DataFrame, width: int) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, width: int = 2) -> DataFrame:
     """One document of each group, with its columns unchanged."""
     rows, groups = group_documents(docs, width)
-    return rows.join(groups.filter("row = keeper").select("row"), "row", "left_semi").select("doc.*")
+    return chosen_rows(rows, groups.filter("row = keeper")).select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
